@@ -45,22 +45,27 @@ def template_counts_long(hits: DataFrame) -> DataFrame:
     )
 
 
-def dense_template_counts(long: DataFrame, vocabulary_size: Column) -> DataFrame:
-    """Each client's template counts as a dense array of ``vocabulary_size`` entries."""
-    per_ip = long.groupBy("ip").agg(
+def dense_template_counts(long: DataFrame, vocabulary_size: int) -> DataFrame:
+    """Each client's template counts as a dense array of ``vocabulary_size`` entries.
+
+    Ids outside ``0 .. vocabulary_size - 1`` are left out.
+    """
+    per_ip = long.where(
+        (F.col("template_id") >= 0) & (F.col("template_id") < vocabulary_size)
+    ).groupBy("ip").agg(
         F.map_from_entries(F.collect_list(F.struct("template_id", "hits"))).alias("_m")
     )
-    ids = F.sequence(F.lit(0), vocabulary_size - 1)
-    dense = F.when(
-        vocabulary_size > 0,
-        F.transform(ids, lambda i: F.coalesce(F.col("_m")[i], F.lit(0)).cast("bigint")),
-    ).otherwise(F.array().cast("array<bigint>"))
+    if vocabulary_size == 0:
+        dense = F.array().cast("array<bigint>")
+    else:
+        ids = F.sequence(F.lit(0), F.lit(vocabulary_size - 1))
+        dense = F.transform(ids, lambda i: F.coalesce(F.col("_m")[i], F.lit(0)).cast("bigint"))
     return per_ip.select("ip", dense.alias("template_counts"))
 
 
 def client_features(
     hits: DataFrame,
-    vocabulary_size: Column,
+    vocabulary_size: int,
     compat: bool = False,
     gap: int = SESSION_GAP_SECONDS,
 ) -> DataFrame:
@@ -73,7 +78,7 @@ def client_features(
     stats = session_stats(sessions)
     counters = client_counters(hits)
     dense = dense_template_counts(template_counts_long(hits), vocabulary_size)
-    empty = F.array_repeat(F.lit(0).cast("bigint"), vocabulary_size.cast("int"))
+    empty = F.array_repeat(F.lit(0).cast("bigint"), F.lit(vocabulary_size))
     rec = (
         counters.join(stats, "ip", "left")
         .join(dense, "ip", "left")

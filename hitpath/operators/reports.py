@@ -58,11 +58,21 @@ def extension_counts(extensions: DataFrame) -> DataFrame:
 def urls_by_ip(records: DataFrame) -> DataFrame:
     """Each client's URLs, one entry per request, sorted ascending.
 
-    The list of one client is as long as its request count; the flat
-    ``(ip, url)`` projection is the alternative for clients too busy to
-    hold in one row.
+    Requests are first counted per ``(ip, url)`` (combined map-side and
+    spread over the shuffle by URL), so a busy client's group holds one entry
+    per distinct URL; the repeats are expanded only in the output row. The
+    flat ``(ip, url)`` projection is the alternative for clients whose list
+    is too long for one row.
     """
-    return records.groupBy("ip").agg(F.sort_array(F.collect_list("url")).alias("urls"))
+    runs = records.groupBy("ip", "url").agg(F.count(F.lit(1)).alias("n"))
+    return runs.groupBy("ip").agg(
+        F.flatten(
+            F.transform(
+                F.sort_array(F.collect_list(F.struct("url", "n"))),
+                lambda r: F.array_repeat(r["url"], r["n"].cast("int")),
+            )
+        ).alias("urls")
+    )
 
 
 def log_totals(records: DataFrame, kept_col: str = "kept") -> DataFrame:

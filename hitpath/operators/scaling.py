@@ -2,9 +2,9 @@
 
 Statistics are one distributed aggregate: vectors are exploded to
 ``(pos, value)`` and grouped by position, which Spark combines map-side, so
-each task sends one partial row per position. The W statistics are then
-folded into one row and applied to every vector through a scalar subquery,
-which Spark evaluates once and ships to the tasks as a constant.
+each task sends one partial row per position. As with a fitted scaler, the
+W means and deviations (W numbers, the vector width) then come to the
+driver and are applied to every vector as constant arrays.
 """
 
 from __future__ import annotations
@@ -27,20 +27,27 @@ def feature_stats(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _stats_row(stats: DataFrame) -> Column:
-    return stats.agg(
-        F.array_sort(
-            F.collect_list(F.struct("pos", (F.col("total") / F.col("n")).alias("mean"), "stddev"))
-        ).alias("s")
-    ).scalar()
+def fitted_scale(stats: DataFrame) -> list[tuple[float, float]]:
+    """``(mean, stddev)`` per position, in position order."""
+    rows = stats.select("pos", "total", "n", "stddev").orderBy("pos").collect()
+    out = []
+    for r in rows:
+        n = r["n"] or 0
+        mean = (r["total"] / n) if n else 0.0
+        std = r["stddev"] if (n and r["stddev"] is not None) else 0.0
+        out.append((float(mean), float(std)))
+    return out
 
 
 def normalize_vectors(vectors: DataFrame, stats: DataFrame) -> DataFrame:
     """``|x - mean| / stddev`` per position, or 0 where the deviation is 0."""
-    s = _stats_row(stats)
+    scale = fitted_scale(stats)
+    consts = F.array(
+        *[F.struct(F.lit(m).alias("mean"), F.lit(s).alias("stddev")) for m, s in scale]
+    )
     scaled = F.zip_with(
         F.col("vector"),
-        s,
+        consts,
         lambda x, st: F.when(
             st["stddev"] > 0, F.abs(x - st["mean"]) / st["stddev"]
         ).otherwise(F.lit(0.0)),
@@ -67,8 +74,11 @@ def histogram(values: DataFrame, value_col: str, bins: int) -> DataFrame:
     idx = F.when(hi == lo, F.lit(1)).otherwise(
         F.least(F.floor((x - lo) / width).cast("int") + 1, F.lit(bins))
     )
-    counts = values.where(x.isNotNull()).groupBy(idx.alias("bin")).agg(
-        F.count(F.lit(1)).alias("clients")
+    counts = (
+        values.where(x.isNotNull())
+        .select(idx.alias("bin"))
+        .groupBy("bin")
+        .agg(F.count(F.lit(1)).alias("clients"))
     )
     all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     lower = F.when(hi == lo, lo).otherwise(lo + (F.col("bin") - 1) * width)

@@ -18,6 +18,7 @@ from hitpath.plans.tables import KEY, access_lines, kept_lines, parsed_records
 from hitpath.runtime import new_run_dir
 from hitpath.sources.access_log import dedupe_physical
 from hitpath.sources.sinks import write_lines, write_number, write_parquet_counted
+from hitpath.plans import sql_parts as _q
 
 RECORD_OUTPUT = (
     "server", "file", "byte_offset", "ip", "remote_user", "time_local", "request",
@@ -130,3 +131,49 @@ def filter_log_without_assets(
     kept = kept_lines(spark, tables_dir, wanted, unwanted, static_assets=True)
     table, _ = write_filter_stage(kept, out)
     return table
+
+
+# Reference SQL (DuckDB) stating each job's result; see ``sql_parts``.
+
+DEDUPE_ACCESS_LINES_SQL = "SELECT DISTINCT server, file, byte_offset, shipped_at, line FROM access_lines"
+
+PARSE_ACCESS_LOG_SQL = _q.with_ctes(_q.LINES, _q.RECORDS) + """
+SELECT server, file, byte_offset, ip, remote_user, time_local, request, verb, url, protocol,
+       status, bytes, referer, user_agent FROM records"""
+
+UNPARSED_LINES_SQL = _q.with_ctes(_q.LINES) + f"""
+SELECT server, file, byte_offset, line FROM lines WHERE NOT regexp_matches(line, '{_q.LINE_RE}')"""
+
+IP_URL_PAIRS_SQL = _q.with_ctes(_q.LINES, _q.RECORDS) + "SELECT server, file, byte_offset, ip, url FROM records"
+
+PARSE_LOG_TIME_SQL = _q.with_ctes(_q.LINES, _q.RECORDS) + f"""
+SELECT server, file, byte_offset, time_local, {_q.epoch_utc_sql('time_local')} AS epoch FROM records"""
+
+PARSE_LOG_TIME_COMPAT_SQL = _q.with_ctes(_q.LINES, _q.RECORDS) + f"""
+SELECT server, file, byte_offset, time_local, {_q.epoch_wall_sql('time_local')} AS epoch FROM records"""
+
+FILTER_BOTS_SQL = _q.with_ctes(_q.LINES) + """
+SELECT server, file, byte_offset, line FROM lines WHERE NOT contains(line, 'bot')"""
+
+_ASSET_TEST = " OR ".join(
+    f"contains(line, '{m}')"
+    for m in (".png", ".jpg", ".woff", ".js", ".ico", ".css", ".gif", ".ttf", ".json", ".eot",
+              ".txt", ".php", "/settings/logo")
+)
+
+FILTER_STATIC_ASSETS_SQL = _q.with_ctes(_q.LINES) + f"""
+SELECT server, file, byte_offset, line FROM lines WHERE NOT ({_ASSET_TEST})"""
+
+FILTER_WANTED_WORDS_SQL = _q.with_ctes(_q.LINES, _q.RECORDS) + """
+SELECT server, file, byte_offset, line FROM records WHERE contains(lower(request), 'product')"""
+
+FILTER_UNWANTED_WORDS_SQL = _q.with_ctes(_q.LINES, _q.RECORDS) + """
+SELECT server, file, byte_offset, line FROM records
+WHERE NOT (contains(lower(request), 'image') OR contains(lower(request), 'filter')
+           OR contains(lower(request), 'search') OR contains(lower(request), 'rss')
+           OR contains(lower(request), 'browse') OR contains(lower(request), 'site'))"""
+
+FILTER_RAW_LOG_SQL = _q.with_ctes(_q.LINES, _q.RECORDS, _q.KEPT) + "SELECT server, file, byte_offset, line FROM kept"
+
+FILTER_LOG_WITHOUT_ASSETS_SQL = _q.with_ctes(_q.LINES, _q.RECORDS, _q.KEPT) + f"""
+SELECT server, file, byte_offset, line FROM kept WHERE NOT ({_ASSET_TEST})"""

@@ -9,6 +9,7 @@ can reach; each run gets its own sub-folder so that runs never collide.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,17 +18,22 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Raises when the session has none, since a machine-local folder would
-    not be visible to the other executors of a cluster.
+    On a cluster the session must name one (``spark.checkpoint.dir``), since
+    a machine-local folder would not be visible to the other executors. A
+    single-machine session (``local`` master) without one gets a fresh
+    scratch folder, recorded in the session so later jobs reuse it.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder shared by all executors, "
-            "or pass an explicit output folder"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder shared by all executors, "
+                "or pass an explicit output folder"
+            )
+        path = tempfile.mkdtemp(prefix="hitpath-")
+        spark.conf.set("spark.checkpoint.dir", path)
     return path
 
 
