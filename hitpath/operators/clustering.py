@@ -19,6 +19,9 @@ from pyspark.sql import types as T
 
 from hitpath.config import KMEANS_K, KMEANS_MAX_ITER, KMEANS_SEED
 from hitpath.operators.ranking import number_in_order
+from hitpath.runtime import ship_code_by_value
+
+ship_code_by_value()
 
 _ASSIGNMENT = T.StructType([
     T.StructField("cluster", T.IntegerType()),

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from hitpath.operators.vocabulary import with_template
 from hitpath.plans.tables import current_vocabulary, kept_records, parsed_records
+from hitpath.runtime import ship_code_by_value
+
+ship_code_by_value()
 
 DISTINCT_RSD = 0.01
 

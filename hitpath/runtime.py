@@ -50,3 +50,16 @@ def new_run_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:
     if out_dir:
         return out_dir
     return os.path.join(shared_dir(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_code_by_value() -> None:
+    """Send this library's functions to Python workers inside the pickled tasks.
+
+    Pandas UDFs and grouped-map functions run in Python worker processes.
+    Pickling the library by value lets them run on executors where the
+    package is not installed.
+    """
+    import hitpath
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(hitpath)

@@ -1,0 +1,139 @@
+"""Per-client state kept by the streaming visit and behaviour jobs.
+
+A client's visits are held as ordered ``(start, end, hits)`` intervals. New
+hits, late or not, are merged in: sorted together with the intervals, any
+item that starts less than ``gap`` seconds after the running end joins the
+running visit. Because the visits of a set of hits are its maximal runs with
+gaps under ``gap``, this gives exactly the visits of all hits seen so far,
+whatever order they arrived in; a late hit can extend a visit, open a new
+one or merge two. The state grows with the number of visits, not of hits.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+
+from hitpath.config import SESSION_GAP_SECONDS
+
+
+def merge_visits(
+    visits: Iterable[tuple[int, int, int]],
+    seconds: Iterable[tuple[int, int]],
+    gap: int = SESSION_GAP_SECONDS,
+) -> list[tuple[int, int, int]]:
+    """Merge ``(epoch, hits)`` seconds into ``(start, end, hits)`` visits."""
+    items = sorted([*visits, *((e, e, n) for e, n in seconds)])
+    out: list[list[int]] = []
+    for start, end, hits in items:
+        if out and start - out[-1][1] < gap:
+            last = out[-1]
+            last[1] = max(last[1], end)
+            last[2] += hits
+        else:
+            out.append([start, end, hits])
+    return [tuple(v) for v in out]
+
+
+def _seconds(epochs: np.ndarray) -> list[tuple[int, int]]:
+    values, counts = np.unique(epochs, return_counts=True)
+    return list(zip(values.tolist(), counts.tolist()))
+
+
+VISITS_OUTPUT = (
+    "ip string, revision long, "
+    "visits array<struct<start_epoch: long, end_epoch: long, hits: long>>"
+)
+VISITS_STATE = "revision long, starts array<long>, ends array<long>, hits array<long>"
+
+
+def visits_updater(gap: int = SESSION_GAP_SECONDS):
+    """``applyInPandasWithState`` function: revise a client's visits per batch."""
+
+    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            rev, starts, ends, hits = state.get
+            visits = list(zip(starts, ends, hits))
+        else:
+            rev, visits = 0, []
+        epochs = np.concatenate([b["epoch"].to_numpy(dtype="int64") for b in batches])
+        visits = merge_visits(visits, _seconds(epochs), gap)
+        rev += 1
+        state.update((rev, [v[0] for v in visits], [v[1] for v in visits], [v[2] for v in visits]))
+        yield pd.DataFrame({
+            "ip": [key[0]],
+            "revision": [rev],
+            "visits": [[{"start_epoch": s, "end_epoch": e, "hits": h} for s, e, h in visits]],
+        })
+
+    return update
+
+
+_COUNTERS = (
+    "request_count", "status_1xx", "status_2xx", "status_3xx", "status_4xx", "status_5xx",
+    "total_bytes", "get_count", "put_count", "post_count", "delete_count",
+)
+
+RECORD_OUTPUT = (
+    "ip string, revision long, "
+    + ", ".join(f"{c} long" for c in _COUNTERS)
+    + ", visits array<struct<start_epoch: long, end_epoch: long, hits: long>>"
+    + ", templates map<string, long>"
+)
+RECORD_STATE = (
+    "revision long, counters array<long>, starts array<long>, ends array<long>, hits array<long>, "
+    "template_keys array<string>, template_hits array<long>"
+)
+
+_VERBS = ("GET", "PUT", "POST", "DELETE")
+
+
+def _batch_counters(pdf: pd.DataFrame) -> np.ndarray:
+    status = pdf["status"]
+    bytes_ = pdf["bytes"]
+    verb = pdf["verb"]
+    s = status.astype("float64")
+    return np.array([
+        len(pdf),
+        int((s < 200).sum()),
+        int(((s >= 200) & (s < 300)).sum()),
+        int(((s >= 300) & (s < 400)).sum()),
+        int(((s >= 400) & (s < 500)).sum()),
+        int((s >= 500).sum()),
+        int(bytes_.fillna(0).astype("int64").sum()),
+        *[int((verb == v).sum()) for v in _VERBS],
+    ], dtype="int64")
+
+
+def record_updater(gap: int = SESSION_GAP_SECONDS):
+    """``applyInPandasWithState`` function: revise a client's behaviour record."""
+
+    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            rev, counters, starts, ends, hits, tkeys, thits = state.get
+            counters = np.array(counters, dtype="int64")
+            visits = list(zip(starts, ends, hits))
+            templates = dict(zip(tkeys, thits))
+        else:
+            rev, counters, visits, templates = 0, np.zeros(len(_COUNTERS), dtype="int64"), [], {}
+        pdf = pd.concat(list(batches), ignore_index=True)
+        counters = counters + _batch_counters(pdf)
+        visits = merge_visits(visits, _seconds(pdf["epoch"].to_numpy(dtype="int64")), gap)
+        for t, n in pdf["template"].value_counts().items():
+            templates[t] = templates.get(t, 0) + int(n)
+        rev += 1
+        state.update((
+            rev, counters.tolist(),
+            [v[0] for v in visits], [v[1] for v in visits], [v[2] for v in visits],
+            list(templates.keys()), list(templates.values()),
+        ))
+        row = {"ip": [key[0]], "revision": [rev]}
+        for name, value in zip(_COUNTERS, counters.tolist()):
+            row[name] = [value]
+        row["visits"] = [[{"start_epoch": s, "end_epoch": e, "hits": h} for s, e, h in visits]]
+        row["templates"] = [templates]
+        yield pd.DataFrame(row)
+
+    return update
