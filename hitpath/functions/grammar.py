@@ -43,14 +43,25 @@ def matches_grammar(line: Column) -> Column:
     return line.rlike(LINE_PATTERN)
 
 
-def grammar_fields(line: Column) -> Column:
-    """Array of the eight grammar groups of a line that matches the grammar.
+def joined_groups(line: Column) -> Column:
+    """The eight grammar groups of a matching line, split out of one rewrite.
 
-    Only meaningful for lines where :func:`matches_grammar` holds.
+    Computed in a projection of its own, so that :func:`groups_or_slow`
+    refers to it instead of repeating the regular expression.
     """
-    parts = F.split(F.regexp_replace(line, LINE_PATTERN, _JOINED_GROUPS), _SEP, -1)
+    return F.split(F.regexp_replace(line, LINE_PATTERN, _JOINED_GROUPS), _SEP, -1)
+
+
+def groups_or_slow(line: Column, joined: Column) -> Column:
+    """``joined`` when it has eight parts, else the groups extracted one by one
+    (a field contained the separator)."""
     slow = F.array(*[F.regexp_extract(line, LINE_PATTERN, i + 1) for i in range(len(LINE_FIELDS))])
-    return F.when(F.size(parts) == len(LINE_FIELDS), parts).otherwise(slow)
+    return F.when(F.size(joined) == len(LINE_FIELDS), joined).otherwise(slow)
+
+
+def request_field(line: Column) -> Column:
+    """The request group of a line that matches the grammar."""
+    return F.regexp_extract(line, LINE_PATTERN, 4)
 
 
 def request_parts(request: Column) -> Column:

@@ -28,6 +28,25 @@ def contains_any(text: Column, words: Iterable[str]) -> Column:
     return text.rlike(_alternation(words))
 
 
+def mentions_wanted_not_unwanted(text: Column, wanted: Iterable[str], unwanted: Iterable[str]) -> Column:
+    """``text`` contains a wanted word and no unwanted word, in one regex pass.
+
+    An empty wanted list matches nothing; an empty unwanted list excludes
+    nothing; an unwanted word beats a wanted one.
+    """
+    wanted, unwanted = list(wanted), list(unwanted)
+    if not wanted:
+        return F.lit(False)
+    if any(w == "" for w in unwanted):
+        return F.lit(False) & text.isNotNull()
+    pattern = "(?s)^"
+    if all(w != "" for w in wanted):
+        pattern += f"(?=.*(?:{_alternation(wanted)}))"
+    if unwanted:
+        pattern += f"(?!.*(?:{_alternation(unwanted)}))"
+    return text.rlike(pattern)
+
+
 def status_class(status: Column) -> Column:
     """100 below 200, then 200, 300, 400, and 500 for 500 or more; NULL stays NULL."""
     return (

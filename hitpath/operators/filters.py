@@ -18,8 +18,8 @@ from hitpath.config import (
     DEFAULT_WANTED_WORDS,
     STATIC_ASSET_MARKERS,
 )
-from hitpath.functions.grammar import grammar_fields, matches_grammar
-from hitpath.functions.predicates import contains_any
+from hitpath.functions.grammar import matches_grammar, request_field
+from hitpath.functions.predicates import contains_any, mentions_wanted_not_unwanted
 
 
 def is_human(line: Column) -> Column:
@@ -68,15 +68,19 @@ def kept_by_filter_stage(
     Human (no ``bot``), fits the grammar, request mentions a wanted word and
     no unwanted word; with ``static_assets=True`` also no asset marker. The
     cheap substring tests come first, so the grammar only runs on lines that
-    survive them.
+    survive them, and it runs once: extracting the request group both checks
+    the whole line and yields the request.
     """
-    request = F.lower(grammar_fields(line)[3])
+    wanted, unwanted = list(wanted), list(unwanted)
+    request = F.lower(request_field(line))
     cond = is_human(line)
     if static_assets:
         cond = cond & has_no_static_asset(line)
-    cond = cond & matches_grammar(line)
-    cond = cond & contains_any(request, wanted) & ~contains_any(request, unwanted)
-    return cond
+    if not wanted or "" in wanted:
+        # A line the grammar rejects extracts an empty request, which holds
+        # no non-empty wanted word; only an empty word needs the full check.
+        cond = cond & matches_grammar(line)
+    return cond & mentions_wanted_not_unwanted(request, wanted, unwanted)
 
 
 def record_is_kept(
@@ -91,7 +95,7 @@ def record_is_kept(
     cond = is_human(line)
     if static_assets:
         cond = cond & has_no_static_asset(line)
-    return cond & contains_any(request, wanted) & ~contains_any(request, unwanted)
+    return cond & mentions_wanted_not_unwanted(request, wanted, unwanted)
 
 
 def filter_log(

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from hitpath.functions.grammar import (
     LINE_FIELDS,
     decimal_int,
-    grammar_fields,
+    groups_or_slow,
+    joined_groups,
     matches_grammar,
     request_parts,
 )
@@ -33,10 +34,11 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``protocol`` (three empty strings unless it has exactly three tokens).
     """
     line = F.col(line_col)
-    fields = grammar_fields(line)
     parsed = (
         lines.where(matches_grammar(line))
-        .withColumn("_f", fields)
+        .withColumn("_j", joined_groups(line))
+        .withColumn("_f", groups_or_slow(line, F.col("_j")))
+        .drop("_j")
         .select("*", *[F.col("_f")[i].alias(name) for i, name in enumerate(LINE_FIELDS)])
         .drop("_f")
         .withColumn("_r", request_parts(F.col("request")))

@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from hitpath.config import SESSION_GAP_SECONDS
 from hitpath.operators import features, scaling, sessions
 from hitpath.plans import sql_parts as _q
-from hitpath.plans.tables import current_vocabulary, kept_records, known_vocabulary, typed_hits
+from hitpath.plans.tables import (
+    current_vocabulary,
+    kept_records,
+    known_vocabulary,
+    templated_kept,
+    typed_hits,
+)
 from hitpath.runtime import new_run_dir
 from hitpath.sources.sinks import vector_text, write_lines, write_parquet
 
@@ -28,7 +34,7 @@ def _size(vocabulary: DataFrame) -> int:
 
 def project_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed hits: UTC epoch and the current vocabulary's template ids."""
-    kept = kept_records(spark, tables_dir)
+    kept = templated_kept(spark, tables_dir)
     return typed_hits(kept, current_vocabulary(kept))
 
 
@@ -52,7 +58,8 @@ def sessionize(spark: SparkSession, tables_dir: str, gap: int = SESSION_GAP_SECO
 
 def sessionize_compat(spark: SparkSession, tables_dir: str, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Visits by the original rule, discarded hits left out, with ``open``."""
-    return sessions.sessionize_compat(project_hits_compat(spark, tables_dir), gap)
+    hits = project_hits_compat(spark, tables_dir).select("ip", "epoch")
+    return sessions.sessionize_compat(hits, gap)
 
 
 def client_session_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +74,7 @@ def client_session_stats_compat(spark: SparkSession, tables_dir: str) -> DataFra
 
 def client_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One behaviour record per client of the filtered log (corrected rules)."""
-    kept = kept_records(spark, tables_dir)
+    kept = templated_kept(spark, tables_dir)
     v = current_vocabulary(kept)
     return features.client_features(typed_hits(kept, v), _size(v))
 
@@ -103,10 +110,10 @@ def raw_client_vectors(hits: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def vectorize_clients(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The original feature stage over the current vocabulary; writes vector lines."""
     out = new_run_dir(spark, out_dir, "vectorize_clients")
-    kept = kept_records(spark, tables_dir)
-    v = current_vocabulary(kept)
-    vec = raw_client_vectors(typed_hits(kept, v, compat_time=True), v)
-    return write_vectors(vec, out, "vector-params")
+    kept = templated_kept(spark, tables_dir, os.path.join(out, "kept"))
+    v = current_vocabulary(kept, os.path.join(out, "vocabulary"))
+    hits = typed_hits(kept, v, compat_time=True)
+    return write_vectors(raw_client_vectors(hits, v), out, "vector-params")
 
 
 def vectorize_with_known_templates(
@@ -114,10 +121,10 @@ def vectorize_with_known_templates(
 ) -> DataFrame:
     """The original feature stage against the earlier vocabulary (misses as id 0)."""
     out = new_run_dir(spark, out_dir, "vectorize_with_known_templates")
-    kept = kept_records(spark, tables_dir)
-    v = known_vocabulary(spark, tables_dir)
-    vec = raw_client_vectors(typed_hits(kept, v, compat_time=True, miss_id=0), v)
-    return write_vectors(vec, out, "vector-params")
+    kept = templated_kept(spark, tables_dir, os.path.join(out, "kept"))
+    v = write_parquet(known_vocabulary(spark, tables_dir), os.path.join(out, "vocabulary"))
+    hits = typed_hits(kept, v, compat_time=True, miss_id=0)
+    return write_vectors(raw_client_vectors(hits, v), out, "vector-params")
 
 
 # Reference SQL (DuckDB) stating each job's result; see ``sql_parts``.

@@ -13,7 +13,7 @@ from hitpath.plans import sql_parts as _q
 from hitpath.operators.vocabulary import with_template
 from hitpath.plans.behaviour import raw_client_vectors, write_vectors
 from hitpath.plans.logs import write_filter_stage
-from hitpath.plans.tables import kept_lines, typed_hits
+from hitpath.plans.tables import HIT_FIELDS, KEY, current_vocabulary, kept_lines, typed_hits
 from hitpath.plans.vectors import (
     scaled_feature_vectors,
     valid_feature_vectors,
@@ -21,7 +21,6 @@ from hitpath.plans.vectors import (
 )
 from hitpath.plans.vocabulary import write_vocabulary
 from hitpath.operators.parsing import parse_access_log
-from hitpath.operators.ranking import number_in_order
 from hitpath.runtime import new_run_dir
 from hitpath.sources.sinks import write_lines, write_parquet
 
@@ -128,16 +127,12 @@ def cluster_clients(
     out = new_run_dir(spark, out_dir, "cluster_clients")
     kept_table, _ = write_filter_stage(kept_lines(spark, tables_dir), os.path.join(out, "filter"))
 
-    records = parse_access_log(kept_table)
-    templated = with_template(records.select("url"))
-    distinct = templated.select("template").distinct()
-    vocab = number_in_order(distinct, "template", "template_id").select(
-        "template", F.col("template_id").cast("int")
-    )
-    vocab = write_parquet(vocab, os.path.join(out, "vocabulary", "table"))
+    records = parse_access_log(kept_table).select(*KEY, *HIT_FIELDS)
+    templated = write_parquet(with_template(records), os.path.join(out, "templated"))
+    vocab = current_vocabulary(templated, os.path.join(out, "vocabulary"))
     write_vocabulary(vocab, os.path.join(out, "vocabulary", "know-urls"))
 
-    hits = typed_hits(records, vocab, compat_time=True)
+    hits = typed_hits(templated, vocab, compat_time=True)
     raw = write_vectors(raw_client_vectors(hits, vocab), os.path.join(out, "vectors"), "vector-params")
 
     _, scaled = write_scaling(raw, os.path.join(out, "scaling"))

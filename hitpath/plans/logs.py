@@ -44,18 +44,18 @@ def unparsed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ip_url_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``server, file, byte_offset, ip, url`` of every parsed physical line."""
-    return parsed_records(spark, tables_dir).select(*KEY, "ip", "url")
+    return parsed_records(spark, tables_dir, ["ip", "url"])
 
 
 def parse_log_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Epoch seconds of each parsed line's time, honouring its UTC offset."""
-    rec = parsed_records(spark, tables_dir).select(*KEY, "time_local")
+    rec = parsed_records(spark, tables_dir, ["time_local"])
     return parsing.with_epoch(rec).select(*KEY, "time_local", F.col("epoch").cast("bigint"))
 
 
 def parse_log_time_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Epoch seconds of the wall time read as UTC (the offset is ignored)."""
-    rec = parsed_records(spark, tables_dir).select(*KEY, "time_local")
+    rec = parsed_records(spark, tables_dir, ["time_local"])
     return parsing.with_epoch(rec, compat=True).select(
         *KEY, "time_local", F.col("epoch").cast("bigint")
     )

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from hitpath.config import EXTENSION_TAIL_CHARS
 from hitpath.operators import reports
 from hitpath.operators.filters import record_is_kept
-from hitpath.plans.tables import KEY, parsed_records
+from hitpath.operators.parsing import parse_access_log
+from hitpath.plans.tables import KEY, access_lines, parsed_records
+from hitpath.sources.access_log import dedupe_physical
 from hitpath.runtime import new_run_dir
 from hitpath.sources.sinks import write_lines, write_number, write_parquet, write_parquet_counted
 from hitpath.plans import sql_parts as _q
@@ -26,7 +28,7 @@ from hitpath.plans import sql_parts as _q
 def url_count_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Requests per raw URL, most requested first; written as ``url,requests`` CSV."""
     out = new_run_dir(spark, out_dir, "url_count_report")
-    counts = reports.url_counts(parsed_records(spark, tables_dir).select("url"))
+    counts = reports.url_counts(parsed_records(spark, tables_dir, ["url"]))
     table = write_parquet(counts, os.path.join(out, "table"))
     table.orderBy(F.desc("requests"), F.asc("url")).write.csv(os.path.join(out, "count-urls"))
     return table.orderBy(F.desc("requests"), F.asc("url"))
@@ -36,7 +38,7 @@ def url_extensions(
     spark: SparkSession, tables_dir: str, chars: int = EXTENSION_TAIL_CHARS
 ) -> DataFrame:
     """Each parsed request's URL tail and extension (tails without a dot give no row)."""
-    rec = parsed_records(spark, tables_dir).select(*KEY, "url")
+    rec = parsed_records(spark, tables_dir, ["url"])
     return reports.url_extensions(rec, chars).select(*KEY, "url_tail", "extension")
 
 
@@ -63,7 +65,7 @@ def extension_count_report(
 def unique_ips_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The distinct client addresses; writes the list and their number."""
     out = new_run_dir(spark, out_dir, "unique_ips_report")
-    ips = reports.distinct_ips(parsed_records(spark, tables_dir))
+    ips = reports.distinct_ips(parsed_records(spark, tables_dir, ["ip"]))
     table, n = write_parquet_counted(ips, os.path.join(out, "table"))
     write_lines(table, "ip", os.path.join(out, "unique-ips"))
     write_number(spark, n, os.path.join(out, "total-ips.txt"))
@@ -73,7 +75,7 @@ def unique_ips_report(spark: SparkSession, tables_dir: str, out_dir: str | None
 def unique_urls_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The distinct raw URLs, the empty one included; writes the list and their number."""
     out = new_run_dir(spark, out_dir, "unique_urls_report")
-    urls = reports.distinct_urls(parsed_records(spark, tables_dir))
+    urls = reports.distinct_urls(parsed_records(spark, tables_dir, ["url"]))
     table, n = write_parquet_counted(urls, os.path.join(out, "table"))
     table.write.csv(os.path.join(out, "unique-urls"))
     write_number(spark, n, os.path.join(out, "total-urls.txt"))
@@ -83,7 +85,7 @@ def unique_urls_report(spark: SparkSession, tables_dir: str, out_dir: str | None
 def urls_by_ip_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each client's URLs, repeats kept, sorted; written as one JSON line per client."""
     out = new_run_dir(spark, out_dir, "urls_by_ip_report")
-    lists = reports.urls_by_ip(parsed_records(spark, tables_dir).select("ip", "url"))
+    lists = reports.urls_by_ip(parsed_records(spark, tables_dir, ["ip", "url"]))
     table = write_parquet(lists, os.path.join(out, "table"))
     table.write.json(os.path.join(out, "ip-urls"))
     return table
@@ -92,8 +94,9 @@ def urls_by_ip_report(spark: SparkSession, tables_dir: str, out_dir: str | None
 def log_totals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Kept lines, distinct addresses and distinct URLs; each count to its own file."""
     out = new_run_dir(spark, out_dir, "log_totals")
-    rec = parsed_records(spark, tables_dir).withColumn("kept", record_is_kept())
-    row = reports.log_totals(rec.select("ip", "url", "kept")).first()
+    parsed = parse_access_log(access_lines(spark, tables_dir).select(*KEY, "line"))
+    rec = dedupe_physical(parsed.select(*KEY, "ip", "url", record_is_kept().alias("kept")))
+    row = reports.log_totals(rec).first()
     for name, file_name in (
         ("kept_lines", "filter-total-urls.txt"),
         ("distinct_ips", "total-ips.txt"),

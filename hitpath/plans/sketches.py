@@ -17,8 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitpath.operators.vocabulary import with_template
-from hitpath.plans.tables import current_vocabulary, kept_records, parsed_records
+from hitpath.plans.tables import current_vocabulary, parsed_records, templated_kept
 from hitpath.runtime import ship_code_by_value
 
 ship_code_by_value()
@@ -28,14 +27,14 @@ DISTINCT_RSD = 0.01
 
 def approx_distinct_ips(spark: SparkSession, tables_dir: str, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated number of distinct client addresses of the parsed log."""
-    return parsed_records(spark, tables_dir).agg(
+    return parsed_records(spark, tables_dir, ["ip"]).agg(
         F.approx_count_distinct("ip", rsd).cast("double").alias("estimate")
     )
 
 
 def approx_distinct_urls(spark: SparkSession, tables_dir: str, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated number of distinct raw URLs of the parsed log, the empty one included."""
-    return parsed_records(spark, tables_dir).agg(
+    return parsed_records(spark, tables_dir, ["url"]).agg(
         F.approx_count_distinct("url", rsd).cast("double").alias("estimate")
     )
 
@@ -44,8 +43,8 @@ def approx_clients_per_template(
     spark: SparkSession, tables_dir: str, rsd: float = DISTINCT_RSD
 ) -> DataFrame:
     """Estimated distinct clients per vocabulary template of the filtered log."""
-    kept = kept_records(spark, tables_dir)
-    per = with_template(kept.select("ip", "url")).groupBy("template").agg(
+    kept = templated_kept(spark, tables_dir)
+    per = kept.groupBy("template").agg(
         F.approx_count_distinct("ip", rsd).cast("double").alias("clients")
     )
     return current_vocabulary(kept).join(per, "template").select(
@@ -79,7 +78,7 @@ def approx_top_urls(
     spark: SparkSession, tables_dir: str, k: int = 100, counters: int = 2000
 ) -> DataFrame:
     """The most requested raw URLs with approximate counts, at most ``k`` rows."""
-    est = heavy_hitters(parsed_records(spark, tables_dir).select("url"), "url", counters)
+    est = heavy_hitters(parsed_records(spark, tables_dir, ["url"]), "url", counters)
     return (
         est.orderBy(F.desc("n"), F.asc("key"))
         .limit(k)

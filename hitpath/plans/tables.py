@@ -12,28 +12,38 @@ moves only surviving rows and only the columns still needed.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import os
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitpath.config import DEFAULT_UNWANTED_WORDS, DEFAULT_WANTED_WORDS, LINE_KEY
-from hitpath.operators.filters import filter_log, record_is_kept
-from hitpath.operators.parsing import parse_access_log, with_epoch, with_numeric_status_bytes
+from hitpath.operators.filters import filter_log
+from hitpath.operators.parsing import (
+    RECORD_COLUMNS,
+    parse_access_log,
+    with_epoch,
+    with_numeric_status_bytes,
+)
 from hitpath.operators.vocabulary import build_vocabulary, encode_templates, with_template
+from hitpath.runtime import new_run_dir
 from hitpath.sources.access_log import (
     dedupe_physical,
     read_access_lines,
     read_line_table,
+    spread_by_line,
     table_path,
 )
+from hitpath.sources.sinks import write_parquet
 from hitpath.sources.vector_lines import classify_vector_lines, parse_vocabulary_lines
 
 KEY = list(LINE_KEY)
 
 
 def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_access_lines(spark, table_path(tables_dir, "access_lines"))
+    """Shipped lines, spread over the cores when the files split too coarsely."""
+    return spread_by_line(read_access_lines(spark, table_path(tables_dir, "access_lines")))
 
 
 def known_template_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,9 +54,20 @@ def feature_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_line_table(spark, table_path(tables_dir, "feature_lines"))
 
 
-def parsed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One parsed record per physical line that fits the grammar."""
-    return dedupe_physical(parse_access_log(access_lines(spark, tables_dir).drop("shipped_at")))
+# Record fields that typed hits and the vocabulary read.
+HIT_FIELDS = ("ip", "time_local", "verb", "url", "status", "bytes")
+
+
+def parsed_records(
+    spark: SparkSession, tables_dir: str, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """One parsed record per physical line that fits the grammar.
+
+    Only the line position and ``columns`` (all record fields by default)
+    are carried into the de-duplication shuffle.
+    """
+    parsed = parse_access_log(access_lines(spark, tables_dir).select(*KEY, "line"))
+    return dedupe_physical(parsed.select(*KEY, *(columns or RECORD_COLUMNS)))
 
 
 def kept_lines(
@@ -67,9 +88,13 @@ def kept_records(
     wanted: Iterable[str] = DEFAULT_WANTED_WORDS,
     unwanted: Iterable[str] = DEFAULT_UNWANTED_WORDS,
 ) -> DataFrame:
-    """Parsed records of the physical lines kept by the filter stage."""
-    parsed = parse_access_log(access_lines(spark, tables_dir).select(*KEY, "line"))
-    return dedupe_physical(parsed.where(record_is_kept(wanted, unwanted)))
+    """Parsed records (position and ``HIT_FIELDS``) of the lines the filter stage keeps.
+
+    The filter runs on the raw lines first, so only kept lines are parsed.
+    """
+    lines = access_lines(spark, tables_dir).select(*KEY, "line")
+    kept = parse_access_log(filter_log(lines, wanted, unwanted)).select(*KEY, *HIT_FIELDS)
+    return dedupe_physical(kept)
 
 
 def known_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,9 +106,36 @@ def classified_feature_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classify_vector_lines(feature_lines(spark, tables_dir))
 
 
-def current_vocabulary(kept: DataFrame) -> DataFrame:
-    """The vocabulary of the kept records: their templates numbered from 0."""
-    return build_vocabulary(with_template(kept.select("url")))
+def templated_kept(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    wanted: Iterable[str] = DEFAULT_WANTED_WORDS,
+    unwanted: Iterable[str] = DEFAULT_UNWANTED_WORDS,
+) -> DataFrame:
+    """Kept records with their URL template, written once to a shared folder.
+
+    Parsing, filtering and generalising URLs are the costly per-line steps;
+    the vocabulary and the typed hits are both derived from this table, so
+    those steps run once per job.
+    """
+    out = new_run_dir(spark, out_dir, "kept")
+    return write_parquet(with_template(kept_records(spark, tables_dir, wanted, unwanted)), out)
+
+
+def current_vocabulary(kept: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """The vocabulary of the kept records: their templates numbered from 0.
+
+    The distinct templates (one row per template) and the numbered
+    vocabulary are written under ``out_dir`` (a fresh shared folder when
+    omitted), so that numbering, sizing and every later lookup read the
+    small written table.
+    """
+    spark = kept.sparkSession
+    out = new_run_dir(spark, out_dir, "vocabulary")
+    templated = kept if "template" in kept.columns else with_template(kept.select("url"))
+    templates = write_parquet(templated.select("template").distinct(), os.path.join(out, "templates"))
+    return write_parquet(build_vocabulary(templates), os.path.join(out, "vocabulary"))
 
 
 def typed_hits(
@@ -98,7 +150,9 @@ def typed_hits(
     status, bytes``.
     """
     rec = with_epoch(kept, compat=compat_time).where(F.col("epoch").isNotNull())
-    rec = with_numeric_status_bytes(with_template(rec))
+    if "template" not in rec.columns:
+        rec = with_template(rec)
+    rec = with_numeric_status_bytes(rec)
     rec = encode_templates(rec, vocabulary, miss_id=miss_id)
     return rec.select(
         *KEY,

@@ -17,6 +17,7 @@ from hitpath.plans.tables import (
     kept_records,
     known_vocabulary,
     parsed_records,
+    templated_kept,
     typed_hits,
 )
 from hitpath.runtime import new_run_dir
@@ -34,7 +35,7 @@ def write_vocabulary(vocabulary: DataFrame, path: str) -> None:
 
 def url_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct URL of the parsed log with its template."""
-    return vocab.url_templates(parsed_records(spark, tables_dir).select("url"))
+    return vocab.url_templates(parsed_records(spark, tables_dir, ["url"]))
 
 
 def build_url_vocabulary(
@@ -46,8 +47,7 @@ def build_url_vocabulary(
 ) -> DataFrame:
     """Number the templates of the filtered log; writes ``template|index`` lines."""
     out = new_run_dir(spark, out_dir, "build_url_vocabulary")
-    v = current_vocabulary(kept_records(spark, tables_dir, wanted, unwanted))
-    table = write_parquet(v, os.path.join(out, "table"))
+    table = current_vocabulary(kept_records(spark, tables_dir, wanted, unwanted).select("url"), out)
     write_vocabulary(table, os.path.join(out, "know-urls"))
     return table
 
@@ -88,11 +88,11 @@ def extend_vocabulary(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def template_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vocabulary template: kept lines with it and their distinct clients."""
-    kept = vocab.with_template(kept_records(spark, tables_dir).select("ip", "url"))
+    kept = templated_kept(spark, tables_dir)
     per = kept.groupBy("template").agg(
         F.count(F.lit(1)).alias("hits"), F.count_distinct("ip").alias("clients")
     )
-    v = current_vocabulary(kept_records(spark, tables_dir))
+    v = current_vocabulary(kept)
     return v.join(per, "template").select(
         "template_id", "template", F.col("hits").cast("bigint"), F.col("clients").cast("bigint")
     )
@@ -100,7 +100,7 @@ def template_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def client_template_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hits per ``(ip, template_id)`` of the filtered log, in long form."""
-    kept = kept_records(spark, tables_dir)
+    kept = templated_kept(spark, tables_dir)
     hits = typed_hits(kept, current_vocabulary(kept))
     return template_counts_long(hits).select(
         "ip", F.col("template_id").cast("int"), F.col("hits").cast("bigint")

@@ -55,8 +55,33 @@ def read_log_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def dedupe_physical(df: DataFrame) -> DataFrame:
     """Keep one row per physical line (server, file, byte_offset).
 
-    The key is spread evenly (each key has at most a few copies), so the
-    shuffle that this implies has no hot partition even when one client
-    sends a large share of the traffic.
+    ``df`` must carry the key columns, and its other columns must be derived
+    from the shipped row alone. Copies of a line are identical, so their
+    derived columns are too, and removing copies is a plain ``distinct``:
+    a hash aggregate on all columns, which Spark runs in generated code
+    (``dropDuplicates`` on the key would keep ``first()`` buffers of strings
+    and fall back to a sort-based aggregate). Each key has at most a few
+    copies, so the shuffle has no hot partition even when one client sends a
+    large share of the traffic; input already hash-partitioned by the key
+    (see :func:`spread_by_line`) needs no further shuffle.
     """
-    return df.dropDuplicates(list(LINE_KEY))
+    missing = [c for c in LINE_KEY if c not in df.columns]
+    if missing:
+        raise ValueError(f"de-duplication needs the line position columns, missing {missing}")
+    return df.distinct()
+
+
+def spread_by_line(df: DataFrame) -> DataFrame:
+    """Hash-partition shipped rows by line position when the scan is too coarse.
+
+    A large table arrives in many splits and is left alone. When the scan
+    yields fewer partitions than the session's parallelism (a few large
+    unsplittable files, say), the rows are spread by their line position,
+    so that per-line parsing runs on every core and the later removal of
+    copies finds its input already partitioned by that key.
+    """
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *LINE_KEY)
