@@ -1,6 +1,6 @@
 """Defaults shared by the jobs.
 
-The values are those of the original log-mining application, kept as
+The values are those of the legacy log-mining pipeline, kept as
 keyword-argument defaults so that every job can override them.
 """
 

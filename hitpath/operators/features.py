@@ -72,7 +72,7 @@ def client_features(
     """One behaviour record per client with hits (columns of ``FEATURE_COLUMNS``).
 
     ``hits`` carries ``ip, epoch, verb, template_id, status, bytes``.
-    ``compat=True`` uses the original visit rule.
+    ``compat=True`` uses the legacy visit rule.
     """
     sessions = (sessionize_compat if compat else sessionize)(hits, gap)
     stats = session_stats(sessions)

@@ -61,7 +61,7 @@ def with_epoch(records: DataFrame, compat: bool = False, name: str = "epoch") ->
     """Add epoch seconds of ``time_local``.
 
     By default the UTC offset is honoured; with ``compat=True`` the wall
-    time is read as UTC, as the original feature stage did.
+    time is read as UTC, as the legacy feature stage did.
     """
     expr = epoch_wall if compat else epoch_utc
     return records.withColumn(name, expr(F.col("time_local")))

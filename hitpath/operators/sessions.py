@@ -10,7 +10,7 @@ Corrected rule (default)
     In ascending epoch order, a hit less than ``gap`` seconds after the
     previous hit continues the visit; ``gap`` seconds or more opens the next.
 
-Original rule (``compat``)
+Legacy rule (``compat``)
     A hit ``gap`` seconds or more after the open visit's last hit closes the
     visit and is itself discarded; the next hit opens a new visit whatever
     its own gap. On per-second rows: a second is a *break* when it is
@@ -62,7 +62,7 @@ def sessionize(hits: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
 
 
 def sessionize_compat(hits: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Visits by the original rule, with ``open``; discarded hits are in none."""
+    """Visits by the legacy rule, with ``open``; discarded hits are in none."""
     sec = hits_per_second(hits)
     w = _ordered()
     p1 = F.lag("epoch", 1).over(w)
@@ -105,8 +105,8 @@ def session_stats(sessions: DataFrame) -> DataFrame:
     """Per client: ``session_count, session_seconds, session_pace_sum``.
 
     The pace of a visit is its duration divided by its hits in floating
-    point. For visits of the original rule (which carry ``open``), a closed
-    visit's pace uses integer division, as the original application did.
+    point. For visits of the legacy rule (which carry ``open``), a closed
+    visit's pace uses integer division, as the legacy pipeline did.
     """
     duration = F.col("end_epoch") - F.col("start_epoch")
     if "open" in sessions.columns:

@@ -40,7 +40,7 @@ def encode_templates(templated: DataFrame, vocabulary: DataFrame, miss_id: int |
     """Look up each row's ``template`` in the vocabulary and add ``template_id``.
 
     Matching is exact. A template with no entry gets ``miss_id`` (NULL by
-    default; the original application used 0, which is also a real id).
+    default; the legacy pipeline used 0, which is also a real id).
     The vocabulary is small (one row per template), so Spark broadcasts it
     when its size is under the broadcast threshold and shuffles otherwise.
     """

@@ -2,7 +2,7 @@
 
 Two flavours exist. The corrected one honours each line's UTC offset, lets
 the hit after a long silence open the next visit and uses float pace. The
-original one (``*_compat``) reads wall times as UTC, discards the hit that
+legacy one (``*_compat``) reads wall times as UTC, discards the hit that
 ends a visit and uses integer pace for closed visits.
 """
 
@@ -39,7 +39,7 @@ def project_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def project_hits_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed hits as the original stage made them: wall-time epochs and the
+    """Typed hits as the legacy stage made them: wall-time epochs and the
     earlier vocabulary's ids, unknown templates as id 0."""
     kept = kept_records(spark, tables_dir)
     return typed_hits(kept, known_vocabulary(spark, tables_dir), compat_time=True, miss_id=0)
@@ -57,7 +57,7 @@ def sessionize(spark: SparkSession, tables_dir: str, gap: int = SESSION_GAP_SECO
 
 
 def sessionize_compat(spark: SparkSession, tables_dir: str, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Visits by the original rule, discarded hits left out, with ``open``."""
+    """Visits by the legacy rule, discarded hits left out, with ``open``."""
     hits = project_hits_compat(spark, tables_dir).select("ip", "epoch")
     return sessions.sessionize_compat(hits, gap)
 
@@ -68,7 +68,7 @@ def client_session_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def client_session_stats_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Visit figures per client by the original rule."""
+    """Visit figures per client by the legacy rule."""
     return sessions.session_stats(sessionize_compat(spark, tables_dir))
 
 
@@ -102,13 +102,13 @@ def write_vectors(vectors: DataFrame, out_dir: str, name: str) -> DataFrame:
 
 
 def raw_client_vectors(hits: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Client vectors of the original feature stage for typed wall-time hits."""
+    """Client vectors of the legacy feature stage for typed wall-time hits."""
     rec = features.client_features(hits, _size(vocabulary), compat=True)
     return features.client_vectors(rec)
 
 
 def vectorize_clients(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The original feature stage over the current vocabulary; writes vector lines."""
+    """The legacy feature stage over the current vocabulary; writes vector lines."""
     out = new_run_dir(spark, out_dir, "vectorize_clients")
     kept = templated_kept(spark, tables_dir, os.path.join(out, "kept"))
     v = current_vocabulary(kept, os.path.join(out, "vocabulary"))
@@ -119,7 +119,7 @@ def vectorize_clients(spark: SparkSession, tables_dir: str, out_dir: str | None
 def vectorize_with_known_templates(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """The original feature stage against the earlier vocabulary (misses as id 0)."""
+    """The legacy feature stage against the earlier vocabulary (misses as id 0)."""
     out = new_run_dir(spark, out_dir, "vectorize_with_known_templates")
     kept = templated_kept(spark, tables_dir, os.path.join(out, "kept"))
     v = write_parquet(known_vocabulary(spark, tables_dir), os.path.join(out, "vocabulary"))
@@ -127,11 +127,11 @@ def vectorize_with_known_templates(
     return write_vectors(raw_client_vectors(hits, v), out, "vector-params")
 
 
-# Reference SQL (DuckDB) stating each job's result; see ``sql_parts``.
+# SQL (DuckDB) stating each job's result; see ``sql_parts``.
 
 _BASE = (_q.LINES, _q.RECORDS, _q.KEPT, _q.TEMPLATES, _q.VOCABULARY)
 
-# Typed hits with wall-time epochs, for the original visit rule.
+# Typed hits with wall-time epochs, for the legacy visit rule.
 _WALL_HITS = f"""whits AS (
   SELECT k.server, k.file, k.byte_offset, k.ip, {_q.epoch_wall_sql('k.time_local')} AS epoch, k.verb,
          v.template_id, {_q.int_token_sql('k.status', 'INTEGER')} AS status,
@@ -155,7 +155,7 @@ _SESSIONS = """sess AS (
 
 
 def _compat_sessions(hits: str) -> str:
-    """Visits by the original rule, hit by hit, as a recursive state machine."""
+    """Visits by the legacy rule, hit by hit, as a recursive state machine."""
     return f"""ord AS (
   SELECT ip, epoch, row_number() OVER (PARTITION BY ip ORDER BY epoch) AS rn FROM {hits}
 ),

@@ -98,7 +98,7 @@ def kmeans_cluster_clients_compat(
     max_iter: int = KMEANS_MAX_ITER,
     seed: int = KMEANS_SEED,
 ) -> DataFrame:
-    """k-means as the original ran it, with the unscaled client index prefixed."""
+    """k-means as the legacy pipeline ran it, with the unscaled client index prefixed."""
     out = new_run_dir(spark, out_dir, "kmeans_cluster_clients_compat")
     indexed = cl.index_clients(scaled_feature_vectors(spark, tables_dir)).select("ip", "vector")
     indexed = write_parquet(indexed, os.path.join(out, "indexed"))
@@ -117,7 +117,7 @@ def cluster_clients(
 
     1. filter: kept lines and their count (``kept/``, ``filter-urls/``);
     2. vocabulary of the kept lines (``know-urls/``);
-    3. raw client vectors by the original feature rules (``vector-params/``);
+    3. raw client vectors by the legacy feature rules (``vector-params/``);
     4. statistics and scaled vectors (``norm/``, ``vector-norm/``);
     5. k-means clusters (``kmeans-result/``).
 
@@ -139,7 +139,7 @@ def cluster_clients(
     return write_members(kmeans_clusters(scaled, k, max_iter, seed), os.path.join(out, "kmeans"))
 
 
-# Reference SQL (DuckDB) for the fixed-centre assignment; see ``sql_parts``.
+# SQL (DuckDB) for the fixed-centre assignment; see ``sql_parts``.
 
 _ASSIGN = _q.with_ctes(_q.VECTORS, _q.STATS, _q.SCALED) + """,
 centres AS (

@@ -133,7 +133,7 @@ def filter_log_without_assets(
     return table
 
 
-# Reference SQL (DuckDB) stating each job's result; see ``sql_parts``.
+# SQL (DuckDB) stating each job's result; see ``sql_parts``.
 
 DEDUPE_ACCESS_LINES_SQL = "SELECT DISTINCT server, file, byte_offset, shipped_at, line FROM access_lines"
 

@@ -2,7 +2,7 @@
 
 Each report reads ``access_lines`` from ``tables_dir``, parses every line,
 removes the shipper's copies and reports on the parsed physical lines.
-Reports that the original application saved are written under ``out_dir``
+Reports that the legacy pipeline saved are written under ``out_dir``
 (a fresh folder under the shared checkpoint folder when omitted) and
 returned as DataFrames over what was written.
 """
@@ -109,7 +109,7 @@ def log_totals(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     )
 
 
-# Reference SQL (DuckDB) stating each report; see ``sql_parts``.
+# SQL (DuckDB) stating each report; see ``sql_parts``.
 
 URL_COUNT_REPORT_SQL = _q.with_ctes(_q.LINES, _q.RECORDS) + """
 SELECT url, CAST(count(*) AS BIGINT) AS requests FROM records GROUP BY url ORDER BY requests DESC, url"""

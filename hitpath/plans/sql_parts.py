@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL that checks the jobs (DuckDB dialect).
+"""Building blocks of the SQL that checks the jobs (DuckDB dialect).
 
 Each job module defines, beside the job, a ``*_SQL`` constant stating the
 job's result in plain SQL over views named after the input tables

@@ -113,7 +113,7 @@ def approx_feature_quantiles(
     ).select("pos", F.col("z.q").alias("q"), F.col("z.value").alias("value"))
 
 
-# Reference SQL (DuckDB) stating each job's result; see ``sql_parts``.
+# SQL (DuckDB) stating each job's result; see ``sql_parts``.
 
 LOAD_FEATURE_LINES_SQL = _q.with_ctes(_q.VECTORS) + "SELECT ip, vector FROM vectors"
 

@@ -107,7 +107,7 @@ def client_template_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) stating each job's result; see ``sql_parts``.
+# SQL (DuckDB) stating each job's result; see ``sql_parts``.
 
 URL_TEMPLATES_SQL = _q.with_ctes(_q.LINES, _q.RECORDS, _q.TEMPLATES) + "SELECT url, template FROM templates"
 

@@ -1,7 +1,7 @@
 """Writers for the job outputs.
 
-Tables are written as Parquet; the delimited text layouts of the original
-application (plain lines, ``template|index``, ``ip;v0;v1;...``) are written
+Tables are written as Parquet; the delimited text layouts of the legacy
+pipeline (plain lines, ``template|index``, ``ip;v0;v1;...``) are written
 with ``concat_ws`` and the text writer. Writes run in parallel, one file per
 partition; ``single_file=True`` gathers a small output into one file.
 """

@@ -6,7 +6,7 @@ a folder; each trigger reads the next files. Rows arrive in ascending
 as the line itself. De-duplication therefore keeps its key state only for
 ``delay`` behind the newest ``shipped_at`` seen (the watermark): a copy
 that arrives later than that is older than the watermark and is dropped as
-late, which is right because the original already passed. The state stays
+late, which is right because the first copy already passed. The state stays
 bounded by ``delay`` worth of keys instead of growing with the whole log.
 """
 

@@ -1,4 +1,4 @@
-"""Each job against the reference SQL beside it, run by DuckDB on the same tables.
+"""Each job against the SQL statement beside it, run by DuckDB on the same tables.
 
 Both the regular tables and the ``odd`` copy (nulls, repeated rows and
 repeated keys) are checked.

@@ -1,4 +1,4 @@
-"""Visits by the corrected and the original rule, against hand cases and a brute-force loop."""
+"""Visits by the corrected and the legacy rule, against hand cases and a brute-force loop."""
 
 from __future__ import annotations
 
@@ -42,7 +42,7 @@ def test_hand_cases(spark):
 
 
 def brute_compat(epochs, gap=900):
-    """The original loop: a hit after a long gap closes the visit and is discarded."""
+    """The legacy loop: a hit after a long gap closes the visit and is discarded."""
     sessions, cur = [], []
     for e in sorted(epochs):
         if not cur:
