@@ -198,7 +198,7 @@ def _stats(sess: str, compat: bool) -> str:
 )"""
 
 
-def _record(hits: str) -> str:
+def _record(hits: str, vocabulary: str = "vocabulary") -> str:
     return f"""counters AS (
   SELECT ip, CAST(count(*) AS BIGINT) AS request_count,
          CAST(count_if(status < 200) AS BIGINT) AS status_1xx,
@@ -215,7 +215,7 @@ def _record(hits: str) -> str:
 ),
 tcounts AS (
   SELECT c.ip, list(CAST(coalesce(n.hits, 0) AS BIGINT) ORDER BY v.template_id) AS template_counts
-  FROM counters c CROSS JOIN vocabulary v
+  FROM counters c CROSS JOIN {vocabulary} v
   LEFT JOIN (SELECT ip, template_id, count(*) AS hits FROM {hits} GROUP BY ip, template_id) n
     ON n.ip = c.ip AND n.template_id = v.template_id
   GROUP BY c.ip
@@ -265,3 +265,23 @@ CLIENT_FEATURES_SQL = _q.with_ctes(
 VECTORIZE_CLIENTS_SQL = "WITH RECURSIVE " + _q.with_ctes(
     *_BASE, _WALL_HITS, _compat_sessions("whits"), _stats("csess", True), _record("whits")
 )[len("WITH "):] + f"SELECT ip, {_VECTOR} AS vector FROM rec"
+
+NORMALIZED_CLIENT_FEATURES_SQL = _q.with_ctes(
+    *_BASE, _q.HITS, _SESSIONS, _stats("sess", False), _record("hits"),
+    f"vectors AS (SELECT ip, {_VECTOR} AS vector FROM rec)", _q.STATS, _q.SCALED,
+) + "SELECT ip, vector FROM scaled"
+
+# Hits against the earlier vocabulary file: wall-time epochs, misses as id 0.
+_KNOWN_HITS = f"""khits AS (
+  SELECT k.server, k.file, k.byte_offset, k.ip, {_q.epoch_wall_sql('k.time_local')} AS epoch, k.verb,
+         coalesce(kn.template_id, 0) AS template_id, {_q.int_token_sql('k.status', 'INTEGER')} AS status,
+         {_q.int_token_sql('k.bytes', 'BIGINT')} AS bytes
+  FROM kept k JOIN templates t USING (url) LEFT JOIN known kn ON kn.template = t.template
+  WHERE {_q.epoch_wall_sql('k.time_local')} IS NOT NULL
+),
+kslots AS (SELECT CAST(range AS INTEGER) AS template_id FROM range((SELECT count(*) FROM known)))"""
+
+VECTORIZE_WITH_KNOWN_TEMPLATES_SQL = "WITH RECURSIVE " + _q.with_ctes(
+    _q.LINES, _q.RECORDS, _q.KEPT, _q.TEMPLATES, _q.KNOWN, _KNOWN_HITS,
+    _compat_sessions("khits"), _stats("csess", True), _record("khits", "kslots"),
+)[len("WITH "):] + f"SELECT ip, {_VECTOR} AS vector FROM rec"

@@ -49,6 +49,10 @@ CASES = {
         behaviour.client_session_stats_compat, behaviour.CLIENT_SESSION_STATS_COMPAT_SQL),
     "client_features": (behaviour.client_features, behaviour.CLIENT_FEATURES_SQL),
     "vectorize_clients": (behaviour.vectorize_clients, behaviour.VECTORIZE_CLIENTS_SQL),
+    "vectorize_with_known_templates": (
+        behaviour.vectorize_with_known_templates, behaviour.VECTORIZE_WITH_KNOWN_TEMPLATES_SQL),
+    "normalized_client_features": (
+        behaviour.normalized_client_features, behaviour.NORMALIZED_CLIENT_FEATURES_SQL),
     "load_feature_lines": (vectors.load_feature_lines, vectors.LOAD_FEATURE_LINES_SQL),
     "rejected_feature_lines": (vectors.rejected_feature_lines, vectors.REJECTED_FEATURE_LINES_SQL),
     "feature_stats": (vectors.feature_stats, vectors.FEATURE_STATS_SQL),
