@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from hitpath.config import EXTENSION_TAIL_CHARS
 from hitpath.operators import reports
 from hitpath.operators.filters import record_is_kept
-from hitpath.operators.parsing import parse_access_log
+from hitpath.functions.grammar import decimal_int
+from hitpath.operators.parsing import parse_access_log, with_epoch
 from hitpath.plans.tables import KEY, access_lines, parsed_records
 from hitpath.sources.access_log import dedupe_physical
 from hitpath.runtime import new_run_dir
@@ -142,3 +143,37 @@ SELECT (SELECT CAST(count(*) AS BIGINT) FROM kept) AS kept_lines,
        CAST(count(DISTINCT ip) AS BIGINT) AS distinct_ips,
        CAST(count(DISTINCT url) AS BIGINT) AS distinct_urls
 FROM records"""
+
+
+def hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, distinct clients and bytes per server and UTC hour of the parsed log.
+
+    Lines whose time does not parse are left out. The distinct-client count
+    is exact: Spark first groups by ``(server, hour, ip)``, so a busy client
+    adds one row per hour and server rather than one per request.
+    """
+    rec = with_epoch(parsed_records(spark, tables_dir, ["ip", "time_local", "bytes"]))
+    rec = rec.withColumn("bytes", decimal_int(F.col("bytes"), "bigint"))
+    hour = F.timestamp_seconds(F.col("epoch") - F.pmod(F.col("epoch"), F.lit(3600)))
+    return (
+        rec.where(F.col("epoch").isNotNull())
+        .groupBy("server", hour.alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count_distinct("ip").alias("clients"),
+            F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
+        )
+        .select("server", "hour", F.col("requests").cast("bigint"), F.col("clients").cast("bigint"), "bytes")
+    )
+
+
+HOURLY_TRAFFIC_SQL = _q.with_ctes(_q.LINES, _q.RECORDS) + f""",
+timed AS (
+  SELECT server, ip, {_q.epoch_utc_sql('time_local')} AS epoch, {_q.int_token_sql('bytes', 'BIGINT')} AS b
+  FROM records
+)
+SELECT server, make_timestamp((epoch - epoch % 3600) * 1000000) AS hour,
+       CAST(count(*) AS BIGINT) AS requests, CAST(count(DISTINCT ip) AS BIGINT) AS clients,
+       CAST(coalesce(sum(b), 0) AS BIGINT) AS bytes
+FROM timed WHERE epoch IS NOT NULL
+GROUP BY server, hour"""

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitpath.config import DEFAULT_UNWANTED_WORDS, DEFAULT_WANTED_WORDS
+from hitpath.functions.grammar import decimal_int
+from hitpath.functions.predicates import status_class
 from hitpath.operators import vocabulary as vocab
 from hitpath.operators.features import template_counts_long
 from hitpath.plans.tables import (
@@ -149,3 +151,31 @@ CLIENT_TEMPLATE_COUNTS_SQL = _q.with_ctes(
     _q.LINES, _q.RECORDS, _q.KEPT, _q.TEMPLATES, _q.VOCABULARY, _q.HITS
 ) + """
 SELECT ip, template_id, CAST(count(*) AS BIGINT) AS hits FROM hits GROUP BY ip, template_id"""
+
+
+def status_by_template(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits of the filtered log per vocabulary template and status class.
+
+    The class is 100, 200, 300, 400 or 500 (see ``status_class``); a status
+    token that is not an integer gives a NULL class, counted in its own row.
+    """
+    kept = templated_kept(spark, tables_dir)
+    v = current_vocabulary(kept)
+    cls = status_class(decimal_int(F.col("status"), "int"))
+    per = kept.groupBy("template", cls.alias("status_class")).agg(F.count(F.lit(1)).alias("hits"))
+    return v.join(per, "template").select(
+        "template_id", "template", F.col("status_class").cast("int"), F.col("hits").cast("bigint")
+    )
+
+
+STATUS_BY_TEMPLATE_SQL = _q.with_ctes(_q.LINES, _q.RECORDS, _q.KEPT, _q.TEMPLATES, _q.VOCABULARY) + f""",
+classed AS (
+  SELECT t.template, {_q.int_token_sql('k.status', 'INTEGER')} AS s
+  FROM kept k JOIN templates t USING (url)
+)
+SELECT v.template_id, v.template,
+       CAST(CASE WHEN s < 200 THEN 100 WHEN s < 300 THEN 200 WHEN s < 400 THEN 300
+                 WHEN s < 500 THEN 400 WHEN s >= 500 THEN 500 END AS INTEGER) AS status_class,
+       CAST(count(*) AS BIGINT) AS hits
+FROM classed c JOIN vocabulary v USING (template)
+GROUP BY v.template_id, v.template, status_class"""

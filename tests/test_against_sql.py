@@ -31,6 +31,8 @@ CASES = {
     "unique_urls_report": (reports.unique_urls_report, reports.UNIQUE_URLS_REPORT_SQL),
     "urls_by_ip_report": (reports.urls_by_ip_report, reports.URLS_BY_IP_REPORT_SQL),
     "log_totals": (reports.log_totals, reports.LOG_TOTALS_SQL),
+    "hourly_traffic": (reports.hourly_traffic, reports.HOURLY_TRAFFIC_SQL),
+    "status_by_template": (vocabulary.status_by_template, vocabulary.STATUS_BY_TEMPLATE_SQL),
     "url_templates": (vocabulary.url_templates, vocabulary.URL_TEMPLATES_SQL),
     "build_url_vocabulary": (vocabulary.build_url_vocabulary, vocabulary.BUILD_URL_VOCABULARY_SQL),
     "load_known_templates": (vocabulary.load_known_templates, vocabulary.LOAD_KNOWN_TEMPLATES_SQL),
