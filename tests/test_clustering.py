@@ -67,3 +67,31 @@ def test_centres_table(spark):
     model = cl.kmeans_fit(df, k=2, max_iter=5, seed=3)
     got = sorted(r["center"][0] for r in cl.centres_table(spark, model).collect())
     assert got == [0.0, 10.0]
+
+
+def test_kmeans_fit_gives_k_centres_of_the_vector_width(spark):
+    d = tables("sf0.01")
+    width = len(vectors.valid_feature_vectors(spark, d).first()["vector"])
+    centres = clustering.kmeans_fit(spark, d).collect()
+    assert sorted(r["cluster"] for r in centres) == list(range(35))
+    assert all(len(r["center"]) == width for r in centres)
+
+
+def test_cluster_clients_runs_all_stages(spark, tmp_path):
+    import os
+
+    from hitpath.plans import behaviour
+    from hitpath.sources.access_log import read_log_text
+
+    d = tables("sf0.01")
+    out = str(tmp_path / "run")
+    rows = clustering.cluster_clients(spark, d, out_dir=out).collect()
+    clients = {r["ip"] for r in behaviour.vectorize_clients(spark, d).collect()}
+    members = [ip for r in rows for ip in r["ips"]]
+    assert sorted(members) == sorted(clients)
+    assert len(rows) <= 35 and all(r["size"] == len(r["ips"]) for r in rows)
+    for part in ("filter/filter-urls", "filter/filter-total-urls.txt", "vocabulary/know-urls",
+                 "vectors/vector-params", "scaling/norm", "scaling/vector-norm", "kmeans/kmeans-result"):
+        assert read_log_text(spark, os.path.join(out, part)).count() > 0, part
+    lines = read_log_text(spark, os.path.join(out, "kmeans", "kmeans-result")).collect()
+    assert sorted(ip for r in lines for ip in r["line"].split(";")) == sorted(clients)
