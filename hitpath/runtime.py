@@ -63,3 +63,26 @@ def ship_code_by_value() -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(hitpath)
+
+
+def recommended_conf(shuffle_partitions: int) -> dict[str, str]:
+    """Session settings the jobs are designed for.
+
+    - adaptive execution re-plans joins at run time (a vocabulary or
+      statistics table under the broadcast threshold is broadcast), merges
+      small shuffle partitions and splits skewed ones;
+    - ``shuffle_partitions`` should give partitions of roughly 128-256 MB
+      of shuffled data: about total shuffled bytes / 200 MB;
+    - streaming state lives in RocksDB, off the JVM heap.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(192 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
