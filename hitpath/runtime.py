@@ -37,14 +37,6 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point the SparkContext's checkpoint folder at ``spark.checkpoint.dir``."""
-    path = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
 def new_run_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:
     """The output folder of one job run: ``out_dir`` or a fresh shared sub-folder."""
     if out_dir:
