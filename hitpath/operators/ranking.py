@@ -7,7 +7,11 @@ moves every key into one task. That is fine for a few hundred thousand keys
 buckets at split points taken from a seeded sample (so buckets stay
 balanced even when keys crowd into one prefix), each key is numbered
 within its bucket by a window partitioned by bucket, and each bucket's
-offset comes from the bucket sizes, one small row per bucket.
+offset comes from the bucket sizes, one small row per bucket. At most
+``MAX_BUCKETS`` buckets are used, so the sample that reaches the driver
+(64 keys per bucket) and the bucketing expression stay bounded; beyond
+about 800 million keys a bucket simply holds more than 200,000 keys and
+its window sorts them with spilling.
 
 Every step is deterministic, so a stage that Spark re-runs after losing an
 executor produces the same numbers.
@@ -19,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SINGLE_TASK_LIMIT = 200_000
+MAX_BUCKETS = 4096
 _SAMPLE_PER_BUCKET = 64
 _SEED = 17
 
@@ -53,7 +58,7 @@ def number_in_order(
     if n <= single_task_limit:
         return keys.withColumn(name, F.row_number().over(Window.orderBy(key)) - 1)
 
-    buckets = -(-n // single_task_limit) * 2
+    buckets = min(MAX_BUCKETS, -(-n // single_task_limit) * 2)
     fraction = min(1.0, buckets * _SAMPLE_PER_BUCKET / n)
     sample = sorted(
         r[0] for r in keys.select(key).sample(False, fraction, _SEED).collect()
