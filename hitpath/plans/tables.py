@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitpath.config import DEFAULT_UNWANTED_WORDS, DEFAULT_WANTED_WORDS, LINE_KEY
@@ -41,9 +41,16 @@ from hitpath.sources.vector_lines import classify_vector_lines, parse_vocabulary
 KEY = list(LINE_KEY)
 
 
-def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shipped lines, spread over the cores when the files split too coarsely."""
-    return spread_by_line(read_access_lines(spark, table_path(tables_dir, "access_lines")))
+def access_lines(spark: SparkSession, tables_dir: str, where: Column | None = None) -> DataFrame:
+    """Shipped lines, spread over the cores when the files split too coarsely.
+
+    ``where`` filters the rows as they are read (so a ``shipped_at`` range
+    prunes the Parquet scan), before any spreading.
+    """
+    rows = read_access_lines(spark, table_path(tables_dir, "access_lines"))
+    if where is not None:
+        rows = rows.where(where)
+    return spread_by_line(rows)
 
 
 def known_template_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hitpath.config import LINE_KEY
@@ -72,16 +73,26 @@ def dedupe_physical(df: DataFrame) -> DataFrame:
 
 
 def spread_by_line(df: DataFrame) -> DataFrame:
-    """Hash-partition shipped rows by line position when the scan is too coarse.
-
-    A large table arrives in many splits and is left alone. When the scan
-    yields fewer partitions than the session's parallelism (a few large
-    unsplittable files, say), the rows are spread by their line position,
-    so that per-line parsing runs on every core and the later removal of
-    copies finds its input already partitioned by that key.
+    """Spread shipped rows over the cores when the files split too coarsely.
+
+    A large table arrives in many splits and is left alone: its per-line
+    work is narrow and runs where the data is read. When the scan yields
+    fewer partitions than the session's parallelism (one large unsplittable
+    file, say), the rows are hash-partitioned by line position and the
+    copies of each line are removed right there, keeping the first copy by
+    ``shipped_at``. Catalyst cannot push a filter on other columns below
+    that window, so the costly per-line parsing and filtering then run on
+    every core, and the later removal of copies finds its input already
+    partitioned by position, so it adds no shuffle.
     """
     spark = df.sparkSession
     target = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, *LINE_KEY)
+    first = Window.partitionBy(*LINE_KEY).orderBy("shipped_at")
+    return (
+        df.repartition(target, *LINE_KEY)
+        .withColumn("_copy", F.row_number().over(first))
+        .where(F.col("_copy") == 1)
+        .drop("_copy")
+    )

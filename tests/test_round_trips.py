@@ -49,5 +49,13 @@ def test_feature_plan_has_no_python_and_prunes_the_scan(spark):
 def test_time_filter_reaches_the_scan(spark):
     from hitpath.plans.tables import access_lines
 
-    df = access_lines(spark, tables("sf0.01")).where(F.col("shipped_at") > F.lit("2025-03-10"))
+    df = access_lines(spark, tables("sf0.01"), where=F.col("shipped_at") > F.lit("2025-03-10"))
     assert "PushedFilters: [IsNotNull(shipped_at), GreaterThan(shipped_at" in _plan(df)
+
+
+def test_coarse_scan_is_spread_before_per_line_work(spark):
+    from hitpath.plans.tables import kept_lines
+
+    plan = _plan(kept_lines(spark, tables("sf0.01")))
+    scan_side = plan.split("Exchange hashpartitioning(server")[1]
+    assert "RLIKE" not in scan_side and "regexp_extract" not in scan_side
