@@ -60,6 +60,17 @@ def kmeans_fit(
     return KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features").fit(data)
 
 
+def assign_with_model(model: KMeansModel, vectors: DataFrame) -> DataFrame:
+    """``ip, cluster``: each vector's nearest centre of a fitted model.
+
+    Prediction runs inside the JVM (Spark ML), with no Python worker.
+    """
+    features = vectors.select("ip", array_to_vector("vector").alias(model.getFeaturesCol()))
+    return model.transform(features).select(
+        "ip", F.col(model.getPredictionCol()).cast("int").alias("cluster")
+    )
+
+
 def centres_table(spark: SparkSession, model: KMeansModel) -> DataFrame:
     """The k centres of a fitted model as ``cluster int, center array<double>``."""
     rows = [(i, [float(v) for v in c]) for i, c in enumerate(model.clusterCenters())]

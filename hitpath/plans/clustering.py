@@ -72,8 +72,7 @@ def kmeans_clusters(
 ) -> DataFrame:
     """Fit k-means to ``ip, vector`` and list each cluster's members."""
     model = cl.kmeans_fit(vectors, k, max_iter, seed)
-    centres = [[float(v) for v in c] for c in model.clusterCenters()]
-    return cl.cluster_members(cl.assign_to_centres(vectors, centres))
+    return cl.cluster_members(cl.assign_with_model(model, vectors))
 
 
 def kmeans_cluster_clients(
