@@ -51,10 +51,16 @@ def kmeans_fit(
     k: int = KMEANS_K,
     max_iter: int = KMEANS_MAX_ITER,
     seed: int = KMEANS_SEED,
-    partitions: int = 8,
+    partitions: int | None = None,
 ) -> KMeansModel:
-    """Fit k-means to ``vector`` (array<double>) with Spark ML."""
-    data = _stable_layout(vectors, partitions).select(
+    """Fit k-means to ``vector`` (array<double>) with Spark ML.
+
+    The vectors are laid out in ``partitions`` partitions (the session's
+    parallelism by default) sorted by address, so that a fixed seed gives
+    the same model on the same cluster size.
+    """
+    n = partitions or max(1, vectors.sparkSession.sparkContext.defaultParallelism)
+    data = _stable_layout(vectors, n).select(
         "ip", array_to_vector("vector").alias("features")
     )
     return KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features").fit(data)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from hitpath.config import FEATURE_COLUMNS, SESSION_GAP_SECONDS
 from hitpath.functions.predicates import status_class
+from hitpath.operators.scaling import EXPLICIT_WIDTH_LIMIT
 from hitpath.operators.sessions import session_stats, sessionize, sessionize_compat
 
 _VERBS = (("get_count", "GET"), ("put_count", "PUT"), ("post_count", "POST"), ("delete_count", "DELETE"))
@@ -55,11 +56,15 @@ def dense_template_counts(long: DataFrame, vocabulary_size: int) -> DataFrame:
     ).groupBy("ip").agg(
         F.map_from_entries(F.collect_list(F.struct("template_id", "hits"))).alias("_m")
     )
+    m = F.col("_m")
     if vocabulary_size == 0:
         dense = F.array().cast("array<bigint>")
+    elif vocabulary_size <= EXPLICIT_WIDTH_LIMIT:
+        # One map lookup per template id keeps the work in generated code.
+        dense = F.array(*[F.coalesce(m[i], F.lit(0)).cast("bigint") for i in range(vocabulary_size)])
     else:
         ids = F.sequence(F.lit(0), F.lit(vocabulary_size - 1))
-        dense = F.transform(ids, lambda i: F.coalesce(F.col("_m")[i], F.lit(0)).cast("bigint"))
+        dense = F.transform(ids, lambda i: F.coalesce(m[i], F.lit(0)).cast("bigint"))
     return per_ip.select("ip", dense.alias("template_counts"))
 
 
