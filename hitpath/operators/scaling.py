@@ -13,10 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-# Vectors up to this width are scaled with one expression per position.
-EXPLICIT_WIDTH_LIMIT = 2048
-
-
 def feature_stats(vectors: DataFrame) -> DataFrame:
     """Per position: ``pos, total, n, stddev`` (population standard deviation)."""
     return (
@@ -46,25 +42,16 @@ def fitted_scale(stats: DataFrame) -> list[tuple[float, float]]:
 def normalize_vectors(vectors: DataFrame, stats: DataFrame) -> DataFrame:
     """``|x - mean| / stddev`` per position, or 0 where the deviation is 0."""
     scale = fitted_scale(stats)
-    v = F.col("vector")
-    if len(scale) <= EXPLICIT_WIDTH_LIMIT:
-        # One expression per position keeps the work in generated code.
-        scaled = F.array(*[
-            (F.abs(F.get(v, i) - F.lit(m)) / F.lit(s)) if s > 0 else F.lit(0.0)
-            for i, (m, s) in enumerate(scale)
-        ])
-        scaled = F.when(v.isNotNull(), scaled)
-    else:
-        consts = F.array(
-            *[F.struct(F.lit(m).alias("mean"), F.lit(s).alias("stddev")) for m, s in scale]
-        )
-        scaled = F.zip_with(
-            v,
-            consts,
-            lambda x, st: F.when(
-                st["stddev"] > 0, F.abs(x - st["mean"]) / st["stddev"]
-            ).otherwise(F.lit(0.0)),
-        )
+    consts = F.array(
+        *[F.struct(F.lit(m).alias("mean"), F.lit(s).alias("stddev")) for m, s in scale]
+    )
+    scaled = F.zip_with(
+        F.col("vector"),
+        consts,
+        lambda x, st: F.when(
+            st["stddev"] > 0, F.abs(x - st["mean"]) / st["stddev"]
+        ).otherwise(F.lit(0.0)),
+    )
     return vectors.select("ip", scaled.alias("vector"))
 
 
