@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from hitpath.config import KMEANS_K, KMEANS_MAX_ITER, KMEANS_SEED
 from hitpath.operators.ranking import number_in_order
-from hitpath.runtime import ship_code_by_value
+from hitpath.runtime import parallelism, ship_code_by_value
 
 ship_code_by_value()
 
@@ -59,7 +59,7 @@ def kmeans_fit(
     parallelism by default) sorted by address, so that a fixed seed gives
     the same model on the same cluster size.
     """
-    n = partitions or max(1, vectors.sparkSession.sparkContext.defaultParallelism)
+    n = partitions or parallelism(vectors.sparkSession)
     data = _stable_layout(vectors, n).select(
         "ip", array_to_vector("vector").alias("features")
     )

@@ -25,9 +25,9 @@ def shared_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        path = _context_checkpoint_dir(spark)
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if not spark.conf.get("spark.master", "").startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder shared by all executors, "
                 "or pass an explicit output folder"
@@ -37,6 +37,22 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
+
+
+def parallelism(spark: SparkSession) -> int:
+    """Task slots of the session: the default parallelism, or the shuffle
+    partition count where the SparkContext is not reachable (Spark Connect)."""
+    try:
+        return max(1, spark.sparkContext.defaultParallelism)
+    except Exception:
+        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
 def new_run_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:
     """The output folder of one job run: ``out_dir`` or a fresh shared sub-folder."""
     if out_dir:

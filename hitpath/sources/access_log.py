@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hitpath.config import LINE_KEY
+from hitpath.runtime import parallelism
 
 ACCESS_LINES_SCHEMA = T.StructType([
     T.StructField("server", T.StringType()),
@@ -85,9 +86,12 @@ def spread_by_line(df: DataFrame) -> DataFrame:
     every core, and the later removal of copies finds its input already
     partitioned by position, so it adds no shuffle.
     """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    target = parallelism(df.sparkSession)
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if splits >= target:
         return df
     first = Window.partitionBy(*LINE_KEY).orderBy("shipped_at")
     return (
