@@ -59,3 +59,10 @@ def test_coarse_scan_is_spread_before_per_line_work(spark):
     plan = _plan(kept_lines(spark, tables("sf0.01")))
     scan_side = plan.split("Exchange hashpartitioning(server")[1]
     assert "RLIKE" not in scan_side and "regexp_extract" not in scan_side
+
+
+def test_feature_record_joins_add_no_shuffle(spark):
+    plan = _plan(behaviour.client_features(spark, tables("sf0.01")))
+    # counters by ip; visits by (ip, epoch) then ip; template counts by (ip, template_id) then ip
+    assert plan.count("Exchange hashpartitioning") == 5
+    assert plan.count("Exchange hashpartitioning(ip#") >= 3
