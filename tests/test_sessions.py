@@ -91,3 +91,21 @@ def test_random_against_brute_force(spark, seed):
         want_d = [(i, *s) for i, s in enumerate(brute_default(epochs))]
         assert sorted(got_c.get(ip, [])) == want_c, (ip, sorted(epochs))
         assert sorted(got_d[ip]) == want_d, (ip, sorted(epochs))
+
+
+def test_hot_client_window_holds_one_row_per_second(spark):
+    from hitpath.operators.sessions import hits_per_second
+
+    # made-up traffic: one gateway sends a third of all hits, within 300 distinct seconds
+    rnd = random.Random(7)
+    hot = [rnd.choice(range(0, 30000, 100)) for _ in range(6000)]
+    rows = [("gw", e) for e in hot]
+    for i in range(300):
+        rows += [(f"c{i}", e) for e in sorted(rnd.sample(range(0, 30000), 40))]
+    hits = spark.createDataFrame(rows, "ip string, epoch bigint")
+    per_second = hits_per_second(hits).where("ip = 'gw'")
+    assert per_second.count() == len(set(hot))
+    assert per_second.agg({"n": "sum"}).first()[0] == len(hot)
+    got = sorted((r["start_epoch"], r["end_epoch"], r["hits"])
+                 for r in sessionize(hits).where("ip = 'gw'").collect())
+    assert got == brute_default(hot)
