@@ -19,9 +19,7 @@ from pyspark.sql import types as T
 
 from hitpath.config import KMEANS_K, KMEANS_MAX_ITER, KMEANS_SEED
 from hitpath.operators.ranking import number_in_order
-from hitpath.runtime import parallelism, ship_code_by_value
-
-ship_code_by_value()
+from hitpath.runtime import parallelism, ship_package
 
 _ASSIGNMENT = T.StructType([
     T.StructField("cluster", T.IntegerType()),
@@ -110,6 +108,7 @@ def assign_to_centres(vectors: DataFrame, centres: list[list[float]]) -> DataFra
     """``ip, cluster, distance`` for each vector against fixed centres."""
     if not centres:
         raise ValueError("at least one centre is needed")
+    ship_package(vectors.sparkSession)
     udf = nearest_centre(centres)
     return vectors.select("ip", udf(F.col("vector")).alias("a")).select(
         "ip", "a.cluster", "a.distance"

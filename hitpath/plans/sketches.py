@@ -18,9 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitpath.plans.tables import current_vocabulary, parsed_records, templated_kept
-from hitpath.runtime import ship_code_by_value
-
-ship_code_by_value()
+from hitpath.runtime import ship_package
 
 DISTINCT_RSD = 0.01
 
@@ -68,6 +66,7 @@ def _misra_gries(counters: int):
 
 def heavy_hitters(values: DataFrame, column: str, counters: int) -> DataFrame:
     """``key, n``: summed Misra-Gries counters of ``column`` (underestimates)."""
+    ship_package(values.sparkSession)
     summaries = values.select(F.col(column).alias("key")).mapInPandas(
         _misra_gries(counters), "key string, n long"
     )

@@ -8,12 +8,17 @@ can reach; each run gets its own sub-folder so that runs never collide.
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
+#: Applications whose workers have the package.
+_SHIPPED: set[str] = set()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
@@ -60,17 +65,24 @@ def new_run_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return os.path.join(shared_dir(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-def ship_code_by_value() -> None:
-    """Send this library's functions to Python workers inside the pickled tasks.
+def ship_package(spark: SparkSession) -> None:
+    """Make this library importable in the session's Python workers.
 
-    Pandas UDFs and grouped-map functions run in Python worker processes.
-    Pickling the library by value lets them run on executors where the
-    package is not installed.
+    Jobs with pandas or Arrow functions call this first. The package is sent to
+    the executors once per application, so it need not be installed on them, and
+    what its modules load or cache stays in a worker from one task to the next.
     """
-    import hitpath
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(hitpath)
+    context = spark.sparkContext
+    if context.applicationId in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = os.path.realpath(tempfile.mkdtemp(prefix="hitpath-code-"))
+    archive = os.path.join(folder, "hitpath.zip")
+    with zipfile.ZipFile(archive, "w") as out:
+        for path in sorted(glob.glob(os.path.join(root, "**", "*.py"), recursive=True)):
+            out.write(path, os.path.relpath(path, os.path.dirname(root)))
+    context.addPyFile(archive)
+    _SHIPPED.add(context.applicationId)
 
 
 def recommended_conf(shuffle_partitions: int) -> dict[str, str]:

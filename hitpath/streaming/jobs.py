@@ -34,14 +34,13 @@ from hitpath.operators.ranking import number_in_order
 from hitpath.operators.vocabulary import with_template
 from hitpath.streaming import state
 from hitpath.streaming.shipped import DEFAULT_DELAY, physical_lines, use_rocksdb_state
-from hitpath.runtime import ship_code_by_value
-
-ship_code_by_value()
+from hitpath.runtime import ship_package
 
 KEY = list(LINE_KEY)
 
 
 def _start(df: DataFrame, checkpoint_dir: str, trigger: dict | None, **sink) -> StreamingQuery:
+    ship_package(df.sparkSession)
     writer = df.writeStream.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     fmt = sink.pop("format", None)
