@@ -20,26 +20,26 @@ from hitpath.llm.storage import read_table
 #: single spaces) and the identifier of each.
 SENTENCES = {
     "mit-named": r"(?:this \w+ is )?(?:released|licensed|distributed|available) under (?:the terms of )?the mit licen[sc]e",
-    "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software .*",
-    "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies .*",
-    "as-is-mit": r"the software is provided as is without warranty of any kind .*",
-    "no-liability-mit": r"in no event shall the authors or copyright holders be liable .*",
+    "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software.*",
+    "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies.*",
+    "as-is-mit": r"the software is provided as is without warranty of any kind.*",
+    "no-liability-mit": r"in no event shall the authors or copyright holders be liable.*",
     "apache-2-named": r"(?:this \w+ is )?(?:licensed|released|distributed) under the apache licen[sc]e(?: version)? 2\.0.*",
     "apache-2-comply": r"you may not use this file except in compliance with the licen[sc]e",
     "apache-2-copy": r"you may obtain a copy of the licen[sc]e at .*apache\.org.*",
     "gpl-2-named": r"(?:this \w+ is )?(?:licensed|released|distributed) under the gnu general public licen[sc]e(?: version)? 2(?:\.0)?",
     "gpl-3-named": r"(?:this \w+ is )?(?:licensed|released|distributed) under the gnu general public licen[sc]e(?: version)? 3(?:\.0)?",
-    "gpl-2-later": r".*redistribute it and or modify it under the terms of the gnu general public licen[sc]e .*either version 2 .*",
-    "gpl-3-later": r".*redistribute it and or modify it under the terms of the gnu general public licen[sc]e .*either version 3 .*",
+    "gpl-2-later": r".*redistribute it and or modify it under the terms of the gnu general public licen[sc]e .*either version 2.*",
+    "gpl-3-later": r".*redistribute it and or modify it under the terms of the gnu general public licen[sc]e .*either version 3.*",
     "lgpl-named": r".*under the (?:terms of the )?gnu (?:lesser|library) general public licen[sc]e.*",
     "agpl-3-named": r".*under the (?:terms of the )?gnu affero general public licen[sc]e.*",
-    "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted .*",
-    "bsd-source": r"(?:\d )?redistributions of source code must retain the above copyright notice .*",
-    "bsd-binary": r"(?:\d )?redistributions in binary form must reproduce the above copyright notice .*",
-    "bsd-endorse": r"(?:\d )?neither the name of .* may be used to endorse or promote products .*",
-    "as-is-bsd": r"this software is provided by the copyright holders? and contributors as is .*",
+    "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted.*",
+    "bsd-source": r"(?:\d )?redistributions of source code must retain the above copyright notice.*",
+    "bsd-binary": r"(?:\d )?redistributions in binary form must reproduce the above copyright notice.*",
+    "bsd-endorse": r"(?:\d )?neither the name of .* may be used to endorse or promote products.*",
+    "as-is-bsd": r"this software is provided by the copyright holders? and contributors as is.*",
     "bsd-named": r"(?:this \w+ is )?(?:licensed|released|distributed) under (?:the|a) (?:\S+ clause )?bsd licen[sc]e",
-    "isc-grant": r"permission to use copy modify and or distribute this software for any purpose .*",
+    "isc-grant": r"permission to use copy modify and or distribute this software for any purpose.*",
     "mpl-2-named": r".*subject to the terms of the mozilla public licen[sc]e v(?:ersion)? ?2\.0",
     "cc0-named": r".*(?:cc0 1\.0|creative commons zero).*",
     "cc-by-named": r"(?:this \w+ is )?licensed under (?:a |the )?(?:cc by|creative commons attribution)(?: international)? [34]\.0.*",
