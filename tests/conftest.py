@@ -1,25 +1,13 @@
-"""Shared fixtures: one local Spark session and the test table folders.
-
-The folder that holds ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
-``TEST_DATA_DIR`` environment variable.
-"""
+"""The local Spark session that all tests share."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def tables(scale: str) -> str:
-    return os.path.join(DATA_DIR, scale)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -38,44 +26,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the tables of ``tables_dir`` as views."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in ("access_lines", "known_templates", "feature_lines"):
-        path = os.path.join(tables_dir, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v, places: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, places) + 0.0
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, places) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, places)) for k, x in v.items()))
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
-    return v
-
-
-def rows_of_spark(df, places: int = 6) -> list[tuple]:
-    return [tuple(_norm(v, places) for v in r) for r in df.collect()]
-
-
-def rows_of_sql(con, sql: str, places: int = 6) -> list[tuple]:
-    return [tuple(_norm(v, places) for v in r) for r in con.execute(sql).fetchall()]
-
-
-def assert_same_rows(got: list[tuple], want: list[tuple]) -> None:
-    from collections import Counter
-
-    g, w = Counter(got), Counter(want)
-    missing = list((w - g).elements())[:5]
-    extra = list((g - w).elements())[:5]
-    assert not missing and not extra, f"missing {missing} extra {extra} ({len(got)} vs {len(want)} rows)"

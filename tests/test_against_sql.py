@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import DATA_DIR, assert_same_rows, duck, rows_of_spark, rows_of_sql
+from table_checks import DATA_DIR, assert_same_rows, duck, rows_of_spark, rows_of_sql
 from hitpath.plans import behaviour, clustering, logs, reports, vectors, vocabulary
 
 CASES = {

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 
-from conftest import tables
+from table_checks import tables
 from hitpath.operators import clustering as cl
 from hitpath.plans import clustering, vectors
 

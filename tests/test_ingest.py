@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from conftest import assert_same_rows, rows_of_spark, tables
+from table_checks import assert_same_rows, rows_of_spark, tables
 from hitpath.plans import ingest, logs
 
 

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import tables
+from table_checks import tables
 from hitpath.plans import behaviour, logs, vocabulary
 from hitpath.sources.access_log import read_log_text
 from hitpath.sources.vector_lines import classify_vector_lines, parse_vocabulary_lines, valid_vectors

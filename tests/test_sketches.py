@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from conftest import tables
+from table_checks import tables
 from hitpath.plans import behaviour, reports, sketches, vectors, vocabulary
 from hitpath.plans.sketches import heavy_hitters
 

@@ -126,7 +126,7 @@ def test_url_template_cases(spark):
 
 
 def test_url_template_matches_brute_force_on_real_urls(spark):
-    from conftest import tables
+    from table_checks import tables
     from hitpath.plans.vocabulary import url_templates
 
     for scale in ("sf0.01", "odd"):
