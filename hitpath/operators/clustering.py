@@ -95,11 +95,13 @@ def nearest_centre(centres: list[list[float]]):
             return pd.DataFrame({"cluster": pd.Series([], dtype="int32"),
                                  "distance": pd.Series([], dtype="float64")})
         x = np.stack(vec.to_numpy()).astype(np.float64)
-        diff = x[:, None, :] - c[None, :, :]
-        d2 = np.einsum("ijk,ijk->ij", diff, diff)
-        best = d2.argmin(axis=1)
-        dist = np.sqrt(d2[np.arange(len(best)), best])
-        return pd.DataFrame({"cluster": best.astype("int32"), "distance": dist})
+        best, least = np.zeros(len(x), dtype="int32"), np.full(len(x), np.inf)
+        for cluster, centre in enumerate(c):
+            diff = x - centre
+            d2 = np.einsum("ij,ij->i", diff, diff)
+            nearer = d2 < least
+            best[nearer], least[nearer] = cluster, d2[nearer]
+        return pd.DataFrame({"cluster": best, "distance": np.sqrt(least)})
 
     return assign
 

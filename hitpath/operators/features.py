@@ -48,12 +48,14 @@ def template_counts_long(hits: DataFrame) -> DataFrame:
 def dense_template_counts(long: DataFrame, vocabulary_size: int) -> DataFrame:
     """Each client's template counts as a dense array of ``vocabulary_size`` entries.
 
-    Ids outside ``0 .. vocabulary_size - 1`` are left out.
+    An id outside ``0 .. vocabulary_size - 1`` is an error: the vocabulary has
+    gaps and must be renumbered, or counts would be lost.
     """
-    per_ip = long.where(
-        (F.col("template_id") >= 0) & (F.col("template_id") < vocabulary_size)
-    ).groupBy("ip").agg(
-        F.map_from_entries(F.collect_list(F.struct("template_id", "hits"))).alias("_m")
+    known = F.when(F.col("template_id").between(0, vocabulary_size - 1), F.col("template_id")).otherwise(
+        F.raise_error(F.concat(F.lit("no place in the vector for template id "), F.col("template_id"))).cast("int")
+    )
+    per_ip = long.groupBy("ip").agg(
+        F.map_from_entries(F.collect_list(F.struct(known.alias("template_id"), "hits"))).alias("_m")
     )
     if vocabulary_size == 0:
         dense = F.array().cast("array<bigint>")

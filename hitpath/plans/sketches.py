@@ -2,7 +2,8 @@
 
 - Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) at a
   relative standard deviation of 1%: each task keeps a fixed-size register
-  array per group and the arrays merge in the shuffle.
+  array per group and the arrays merge in the shuffle. Many small groups use
+  HLL sketches, which count few values almost exactly.
 - Top URLs use mergeable Misra-Gries summaries: each task folds its Arrow
   batches into at most ``counters`` URL counters; the per-task summaries
   are summed per URL. Every estimate is below the exact count by at most
@@ -17,35 +18,42 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitpath.operators.parsing import parse_access_log
 from hitpath.plans.tables import current_vocabulary, parsed_records, templated_kept
 from hitpath.runtime import ship_package
+from hitpath.sources.access_log import read_access_lines, table_path
 
 DISTINCT_RSD = 0.01
+SKETCH_BITS = 14
+
+
+def _distinct(spark: SparkSession, tables_dir: str, column: str, rsd: float) -> DataFrame:
+    """Copies of a line change no distinct count, so lines are not de-duplicated first."""
+    lines = read_access_lines(spark, table_path(tables_dir, "access_lines")).select("line")
+    return parse_access_log(lines).agg(F.approx_count_distinct(column, rsd).cast("double").alias("estimate"))
 
 
 def approx_distinct_ips(spark: SparkSession, tables_dir: str, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated number of distinct client addresses of the parsed log."""
-    return parsed_records(spark, tables_dir, ["ip"]).agg(
-        F.approx_count_distinct("ip", rsd).cast("double").alias("estimate")
-    )
+    return _distinct(spark, tables_dir, "ip", rsd)
 
 
 def approx_distinct_urls(spark: SparkSession, tables_dir: str, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated number of distinct raw URLs of the parsed log, the empty one included."""
-    return parsed_records(spark, tables_dir, ["url"]).agg(
-        F.approx_count_distinct("url", rsd).cast("double").alias("estimate")
+    return _distinct(spark, tables_dir, "url", rsd)
+
+
+def clients_per_template(hits: DataFrame) -> DataFrame:
+    """``template, clients``: estimated distinct ``ip`` of each template, near exact for small groups."""
+    return hits.groupBy("template").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("ip", SKETCH_BITS)).cast("double").alias("clients")
     )
 
 
-def approx_clients_per_template(
-    spark: SparkSession, tables_dir: str, rsd: float = DISTINCT_RSD
-) -> DataFrame:
+def approx_clients_per_template(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct clients per vocabulary template of the filtered log."""
     kept = templated_kept(spark, tables_dir)
-    per = kept.groupBy("template").agg(
-        F.approx_count_distinct("ip", rsd).cast("double").alias("clients")
-    )
-    return current_vocabulary(kept).join(per, "template").select(
+    return current_vocabulary(kept).join(clients_per_template(kept), "template").select(
         "template_id", "template", "clients"
     )
 

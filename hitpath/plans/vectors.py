@@ -54,11 +54,12 @@ def write_scaling(vectors: DataFrame, out_dir: str) -> tuple[DataFrame, DataFram
     """
     stats = write_parquet(scaling.feature_stats(vectors), os.path.join(out_dir, "stats"))
     write_delimited(
-        stats.orderBy("pos"),
+        stats,
         [F.col("total").cast("string"), F.col("n").cast("string"), F.col("stddev").cast("string")],
         ";",
         os.path.join(out_dir, "norm"),
         single_file=True,
+        order_by=["pos"],
     )
     scaled = write_parquet(scaling.normalize_vectors(vectors, stats), os.path.join(out_dir, "scaled"))
     line = F.concat_ws(";", F.col("ip"), vector_text(F.col("vector")))

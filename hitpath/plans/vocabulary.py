@@ -29,9 +29,9 @@ from hitpath.plans import sql_parts as _q
 
 def write_vocabulary(vocabulary: DataFrame, path: str) -> None:
     """Write ``template|index`` lines in id order, as one file."""
-    ordered = vocabulary.orderBy("template_id")
     write_delimited(
-        ordered, ["template", F.col("template_id").cast("string")], "|", path, single_file=True
+        vocabulary, ["template", F.col("template_id").cast("string")], "|", path,
+        single_file=True, order_by=["template_id"],
     )
 
 

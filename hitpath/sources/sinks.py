@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
@@ -27,12 +29,29 @@ def write_parquet_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
     return df.sparkSession.read.parquet(path), int(obs.get["rows"])
 
 
-def write_lines(df: DataFrame, line: Column | str, path: str, single_file: bool = False) -> None:
-    """Write one text line per row."""
-    out = df.select(F.col(line) if isinstance(line, str) else line)
+def read_if_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if nothing has been written there.
+
+    Only a missing path or a folder without data files counts as nothing written;
+    any other failure is raised, so that it is never taken for a first run.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def write_lines(
+    df: DataFrame, line: Column | str, path: str, single_file: bool = False, order_by: Sequence[str] = ()
+) -> None:
+    """Write one text line per row; a single file holds them in the order of ``order_by``."""
     if single_file:
-        out = out.repartition(1)
-    out.write.mode("errorifexists").text(path)
+        df = df.repartition(1)
+    if order_by:
+        df = df.sortWithinPartitions(*order_by)
+    df.select(F.col(line) if isinstance(line, str) else line).write.mode("errorifexists").text(path)
 
 
 def write_delimited(
@@ -41,6 +60,7 @@ def write_delimited(
     sep: str,
     path: str,
     single_file: bool = False,
+    order_by: Sequence[str] = (),
 ) -> None:
     """Write headerless ``sep``-separated lines of ``columns``.
 
@@ -48,7 +68,7 @@ def write_delimited(
     gives ``ip;v0;v1;...``.
     """
     parts = [F.col(c) if isinstance(c, str) else c for c in columns]
-    write_lines(df, F.concat_ws(sep, *parts), path, single_file)
+    write_lines(df, F.concat_ws(sep, *parts), path, single_file, order_by)
 
 
 def write_number(spark: SparkSession, value: int, path: str) -> None:

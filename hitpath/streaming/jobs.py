@@ -35,6 +35,7 @@ from hitpath.operators.vocabulary import with_template
 from hitpath.streaming import state
 from hitpath.streaming.shipped import DEFAULT_DELAY, physical_lines, use_rocksdb_state
 from hitpath.runtime import ship_package
+from hitpath.sources.sinks import read_if_written
 
 KEY = list(LINE_KEY)
 
@@ -63,13 +64,6 @@ def _upsert_log(out_dir: str):
     return write
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 # Kept lines ---------------------------------------------------------------
 
 
@@ -84,7 +78,7 @@ def start_filter_log(
 
 
 def filter_log_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read_or_empty(spark, out_dir, "server string, file string, byte_offset long, line string")
+    return read_if_written(spark, out_dir, "server string, file string, byte_offset long, line string")
 
 
 # URL counts ---------------------------------------------------------------
@@ -102,7 +96,7 @@ def start_url_counts(
 
 
 def url_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = _read_or_empty(spark, out_dir, "url string, requests long, batch long")
+    log = read_if_written(spark, out_dir, "url string, requests long, batch long")
     return log.groupBy("url").agg(F.max_by("requests", "batch").cast("bigint").alias("requests"))
 
 
@@ -119,7 +113,7 @@ def start_unique_ips(
 
 
 def unique_ips_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read_or_empty(spark, out_dir, "ip string")
+    return read_if_written(spark, out_dir, "ip string")
 
 
 # Hits shared by visits and behaviour ---------------------------------------
@@ -152,7 +146,7 @@ def start_sessionize(
 
 def sessionize_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest revision of every client's visits, one row per visit."""
-    log = _read_or_empty(spark, out_dir, state.VISITS_OUTPUT)
+    log = read_if_written(spark, out_dir, state.VISITS_OUTPUT)
     latest = log.groupBy("ip").agg(F.max_by("visits", "revision").alias("visits"))
     return latest.select("ip", F.posexplode("visits").alias("session_id", "v")).select(
         "ip",
@@ -175,7 +169,7 @@ def _vocabulary_writer(out_dir: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = _read_or_empty(spark, out_dir, "template string, template_id int, batch long")
+        earlier = read_if_written(spark, out_dir, "template string, template_id int, batch long")
         earlier = earlier.where(F.col("batch") < batch_id)
         base = earlier.agg(F.coalesce(F.max("template_id") + 1, F.lit(0)).alias("b")).first()["b"]
         new = batch.select("template").distinct().join(earlier.select("template"), "template", "left_anti")
@@ -199,7 +193,7 @@ def start_vocabulary(
 
 def vocabulary_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """``template, template_id`` (ids in order of first appearance)."""
-    log = _read_or_empty(spark, out_dir, "template string, template_id int, batch long")
+    log = read_if_written(spark, out_dir, "template string, template_id int, batch long")
     return log.select("template", "template_id")
 
 
@@ -226,7 +220,7 @@ def _duration(visit):
 def client_features_result(spark: SparkSession, out_dir: str, vocabulary: DataFrame) -> DataFrame:
     """The newest record per client, template counts indexed by ``vocabulary``
     renumbered in ascending template order."""
-    log = _read_or_empty(spark, out_dir, state.RECORD_OUTPUT)
+    log = read_if_written(spark, out_dir, state.RECORD_OUTPUT)
     cols = [c for c in log.columns if c not in ("ip", "revision")]
     latest = log.groupBy("ip").agg(
         *[F.max_by(c, "revision").alias(c) for c in cols]
