@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hitpath.llm.storage import saved
@@ -14,35 +14,32 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round points the larger neighbours of every node at its smallest
     neighbour, then does the same among the smaller ones, which leaves one
     star per component after a number of rounds that grows with the logarithm
-    of the graph. The smallest neighbours are stored between rounds, so a node
-    that holds a large share of all links is only ever summed or joined in
-    splittable parts.
+    of the graph. Smallest neighbours are stored before they are joined back, so
+    a node that holds a large share of all links is only summed and joined in
+    parts that Spark can split.
 
     Returns ``node, component``. Links with a null end and links from a node to
     itself are ignored; repeated links count once; no links give no rows.
     """
-    links = saved(
-        links.where("a <> b").select(
-            F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-        ).distinct(),
-        "links",
-    )
-    size = _state(links)
+    links, size = _stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     while size[0]:
         both = links.union(links.select("b", "a"))
         least = saved(both.groupBy("a").agg(F.least("a", F.min("b")).alias("low")), "low")
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        large = saved(large.union(least.where("low < a").select("a", "low")).distinct(), "large")
-        least = saved(large.groupBy("a").agg(F.min("b").alias("low")), "low")
-        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")
-        links = saved(small.union(least).distinct(), "links")
-        if (now := _state(links)) == size:
+        large = large.union(least.where("low < a").select("a", "low")).distinct()
+        lower = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = large.join(lower, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")
+        links, now = _stored(small.union(lower))
+        if now == size:
             break
         size = now
     stars = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return stars.union(links.select("b", "b").distinct())
 
 
-def _state(links: DataFrame) -> tuple[int, int]:
-    row = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-    return row[0], row[1]
+def _stored(links: DataFrame) -> tuple[DataFrame, tuple[int, int]]:
+    """Stored distinct links, and their number and a digest that tell if they changed."""
+    seen = Observation()
+    state = (F.count(F.lit(1)).alias("links"), F.sum(F.xxhash64("a", "b") % 1_000_003).alias("digest"))
+    links = saved(links.distinct().observe(seen, *state), "links")
+    return links, (seen.get["links"], seen.get["digest"])

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitpath.llm import words
+from hitpath.llm.members import without
 from hitpath.llm.storage import read_table, saved
 from hitpath.runtime import ship_package
 
@@ -220,7 +221,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH
 def without_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Rows of ``docs`` in which no benchmark item was found, with all their columns."""
     found = saved(find_contamination(docs, benchmark).select("doc_id").distinct(), "contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, found)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from hitpath.llm import words
 from hitpath.llm.components import connected_components
+from hitpath.llm.members import may_be_in
 from hitpath.llm.storage import read_table, saved
 from hitpath.runtime import ship_package
 
@@ -68,31 +69,38 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
             found = words.shingles(text.as_py(), width)
             keys = sub_keys(found) if len(found) else np.zeros(0, np.int64)
             content = [int(words.mix(found + np.uint64(s)).sum().view(np.int64)) for s in (1, 2)]
-            rows.append((len(found), *content, keys[:SUB_KEYS], keys[SUB_KEYS:]))
+            rows.append((len(found), *content, len(text.as_py() or ""), keys))
         columns = list(zip(*rows, strict=True)) or [[]] * 5
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+        kinds = [*[pa.int64()] * 4, pa.list_(pa.int64())]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
-            names=["doc_id", "n_shingles", "content_1", "content_2", "first_keys", "second_keys"],
+            names=["doc_id", "n_shingles", "content_1", "content_2", "chars", "sub_keys"],
         )
 
 
+def _shared(keys: DataFrame) -> DataFrame:
+    """Each ``key`` that several classes have, with the smallest of them."""
+    ends = keys.groupBy("key").agg(F.min("class_id").alias("a"), F.max("class_id").alias("last"))
+    return saved(ends.where("a < last").select("key", "a"), "shared-keys")
+
+
 def _families(classes: DataFrame) -> DataFrame:
-    """``node, component`` of classes that may hold a link: see the module's text."""
+    """``node, component`` of classes that may hold a link: see the module's text.
+
+    A table's key can only be shared if both of its sub-keys are, so sub-keys that
+    one class alone has are removed before any are combined.
+    """
+    single = classes.select("class_id", F.posexplode("sub_keys").alias("place", "key"))
+    side = lambda first: F.collect_list(F.when((F.col("place") < SUB_KEYS) == first, F.col("key")))
     keys = (
-        classes.select("class_id", F.explode("first_keys").alias("one"), "second_keys")
-        .select("class_id", "one", F.explode("second_keys").alias("two"))
+        single.join(_shared(single).select("key"), "key")
+        .groupBy("class_id").agg(side(True).alias("first"), side(False).alias("second"))
+        .select("class_id", F.explode("first").alias("one"), "second")
+        .select("class_id", "one", F.explode("second").alias("two"))
         .select("class_id", F.xxhash64("one", "two").alias("key"))
     )
-    shared = saved(
-        keys.groupBy("key")
-        .agg(F.min("class_id").alias("a"), F.max("class_id").alias("last"))
-        .where("a < last")
-        .select("key", "a"),
-        "shared-keys",
-    )
     meetings = (
-        keys.join(shared, "key")
+        keys.join(_shared(keys), "key")
         .where("class_id <> a")
         .groupBy("a", F.col("class_id").alias("b"))
         .agg(F.count(F.lit(1)).alias("tables"))
@@ -161,8 +169,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sketches = saved(
         texts.mapInArrow(
             lambda batches: _sketch(batches, width),
-            "doc_id bigint, n_shingles bigint, content_1 bigint, content_2 bigint, "
-            "first_keys array<bigint>, second_keys array<bigint>",
+            "doc_id bigint, n_shingles bigint, content_1 bigint, content_2 bigint, chars bigint, sub_keys array<bigint>",
         ),
         "sketches",
     )
@@ -172,12 +179,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     classes = present.join(copies, content).where("doc_id = class_id").dropDuplicates(["class_id"])
     families = saved(_families(classes), "families")
 
-    members = texts.where("doc_id IS NOT NULL").join(
+    maybe = may_be_in(families.select("node"))(F.col("doc_id"))
+    members = texts.where(maybe).join(
         families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")), "doc_id"
     ).withColumnRenamed("doc_id", "class_id")
     blocks = saved(
-        members.groupBy("family")
-        .agg(F.count(F.lit(1)).alias("texts"), F.sum(F.length("text")).alias("chars"))
+        families.join(classes.select(F.col("class_id").alias("node"), "chars"), "node")
+        .groupBy(F.col("component").alias("family"))
+        .agg(F.count(F.lit(1)).alias("texts"), F.sum("chars").alias("chars"))
         .select(
             "family",
             F.greatest(F.ceil(F.col("texts") / BLOCK_TEXTS), F.ceil(F.col("chars") / BLOCK_CHARS))
@@ -224,12 +233,12 @@ def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     a text that has words all stay.
     """
     groups = saved(near_duplicates(docs, width, percent).select("doc_id", "kept"), "kept")
-    gone = groups.where("NOT kept").select("doc_id").distinct()
-    again = groups.where("kept AND doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    stay = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
-    once = stay.join(again, "doc_id", "left_anti")
-    repeated = stay.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return once.unionByName(repeated).select(*docs.columns)
+    known = groups.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.min("kept").alias("kept"))
+    checked = saved(known.where("n > 1 OR NOT kept").select("doc_id", "kept"), "repeated")
+    maybe = may_be_in(checked.select("doc_id"))(F.col("doc_id"))
+    gone = checked.where("NOT kept").select("doc_id")
+    stay = docs.where(maybe).join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return docs.where(~maybe).unionByName(stay.dropDuplicates(["doc_id", "text"]))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

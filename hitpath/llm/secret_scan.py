@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hitpath.llm.members import may_be_in
 from hitpath.llm.storage import read_table, saved
 
 _VALUE = r"[A-Za-z0-9+/_.=-]+"
@@ -198,8 +199,12 @@ def redact_secrets(docs: DataFrame, owner: str = "source", repository: str = "do
         ),
         lambda done: F.concat(done["out"], F.substring(text, done["at"].cast("int") + 1, F.length(text))),
     )
-    joined = docs.join(spans, docs["doc_id"].eqNullSafe(spans["_doc"]) & (F.xxhash64("text") == spans["_hash"]), "left")
-    return joined.withColumn("text", F.when(F.col("_spans").isNotNull(), masked).otherwise(text)).select(*docs.columns)
+    digest = F.xxhash64("text")
+    maybe = may_be_in(spans.select("_hash"))(digest)
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (digest == F.col("_hash"))
+    joined = docs.where(maybe).join(spans, same, "left")
+    changed = joined.withColumn("text", F.when(F.col("_spans").isNotNull(), masked).otherwise(text))
+    return docs.where(~maybe).unionByName(changed.select(*docs.columns))
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
