@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -145,13 +145,16 @@ def start_sessionize(
 
 
 def sessionize_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest revision of every client's visits, one row per visit."""
+    """Every client's visits as last revised, numbered from 0 in order of time."""
     log = read_if_written(spark, out_dir, state.VISITS_OUTPUT)
-    latest = log.groupBy("ip").agg(F.max_by("visits", "revision").alias("visits"))
-    return latest.select("ip", F.posexplode("visits").alias("session_id", "v")).select(
+    latest = log.groupBy("ip", "start_epoch").agg(
+        F.max_by(F.struct("end_epoch", "hits"), "revision").alias("v")
+    )
+    place = F.row_number().over(Window.partitionBy("ip").orderBy("start_epoch"))
+    return latest.where("v.hits > 0").select(
         "ip",
-        F.col("session_id").cast("bigint"),
-        F.col("v.start_epoch").alias("start_epoch"),
+        (place - 1).cast("bigint").alias("session_id"),
+        "start_epoch",
         F.col("v.end_epoch").alias("end_epoch"),
         F.col("v.hits").alias("hits"),
     )
@@ -213,10 +216,6 @@ def start_client_features(
     return _start(revised, checkpoint_dir, trigger, format="parquet", options={"path": out_dir})
 
 
-def _duration(visit):
-    return visit["end_epoch"] - visit["start_epoch"]
-
-
 def client_features_result(spark: SparkSession, out_dir: str, vocabulary: DataFrame) -> DataFrame:
     """The newest record per client, template counts indexed by ``vocabulary``
     renumbered in ascending template order."""
@@ -225,15 +224,6 @@ def client_features_result(spark: SparkSession, out_dir: str, vocabulary: DataFr
     latest = log.groupBy("ip").agg(
         *[F.max_by(c, "revision").alias(c) for c in cols]
     )
-    visits = F.col("visits")
-    with_stats = latest.select(
-        "*",
-        F.size(visits).cast("bigint").alias("session_count"),
-        F.aggregate(visits, F.lit(0).cast("long"), lambda acc, v: acc + _duration(v)).alias("session_seconds"),
-        F.aggregate(
-            visits, F.lit(0.0), lambda acc, v: acc + _duration(v) / v["hits"]
-        ).alias("session_pace_sum"),
-    )
     ordered = number_in_order(vocabulary.select("template").distinct(), "template", "template_id")
     size = ordered.count()
     long = (
@@ -243,7 +233,7 @@ def client_features_result(spark: SparkSession, out_dir: str, vocabulary: DataFr
     )
     dense = feat.dense_template_counts(long, size)
     empty = F.array_repeat(F.lit(0).cast("bigint"), F.lit(size))
-    out = with_stats.join(dense, "ip", "left").withColumn(
+    out = latest.join(dense, "ip", "left").withColumn(
         "template_counts", F.coalesce(F.col("template_counts"), empty)
     )
     return out.select(

@@ -1,23 +1,23 @@
 """Reading shipped log lines as a stream and removing the shipper's copies.
 
 The shipper lands batches of rows (the ``access_lines`` schema) as files in
-a folder; each trigger reads the next files. Rows arrive in ascending
-``shipped_at`` order, and a copy of a line carries the same ``shipped_at``
-as the line itself. De-duplication therefore keeps its key state only for
-``delay`` behind the newest ``shipped_at`` seen (the watermark): a copy
-that arrives later than that is older than the watermark and is dropped as
-late, which is right because the first copy already passed. The state stays
-bounded by ``delay`` worth of keys instead of growing with the whole log.
+a folder; each trigger reads the next files. A line's first arrival always
+passes, however late it was shipped, because time is measured from a row's
+arrival and not from its ``shipped_at``. A key is remembered for ``delay``
+after it arrived, so the state holds that much of the log and does not grow
+with all of it. A copy that arrives later than that counts as a new line;
+choose ``delay`` longer than the shipper's retries and the job's own pauses.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hitpath.config import LINE_KEY
 from hitpath.sources.access_log import ACCESS_LINES_SCHEMA
 
-DEFAULT_DELAY = "10 minutes"
+DEFAULT_DELAY = "1 day"
 
 
 def read_shipped(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -31,7 +31,12 @@ def read_shipped(spark: SparkSession, landing_dir: str, files_per_trigger: int =
 
 def physical_lines(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     """The stream with each physical line once (see module docstring)."""
-    return stream.withWatermark("shipped_at", delay).dropDuplicates([*LINE_KEY, "shipped_at"])
+    return (
+        stream.withColumn("arrived_at", F.current_timestamp())
+        .withWatermark("arrived_at", delay)
+        .dropDuplicatesWithinWatermark(list(LINE_KEY))
+        .drop("arrived_at")
+    )
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:

@@ -42,30 +42,48 @@ def _seconds(epochs: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(values.tolist(), counts.tolist()))
 
 
-VISITS_OUTPUT = (
-    "ip string, revision long, "
-    "visits array<struct<start_epoch: long, end_epoch: long, hits: long>>"
-)
+def changed_visits(
+    before: list[tuple[int, int, int]], now: list[tuple[int, int, int]]
+) -> list[tuple[int, int, int]]:
+    """Visits of ``now`` that are new or longer than ``before``, by start.
+
+    A visit that another one has swallowed is given with no hits, so that
+    readers who keep the newest row per start can leave it out.
+    """
+    starts = {start for start, _, _ in now}
+    swallowed = [(start, end, 0) for start, end, _ in before if start not in starts]
+    return sorted([*set(now).difference(before), *swallowed])
+
+
+VISITS_OUTPUT = "ip string, revision long, start_epoch long, end_epoch long, hits long"
 VISITS_STATE = "revision long, starts array<long>, ends array<long>, hits array<long>"
 
 
 def visits_updater(gap: int = SESSION_GAP_SECONDS):
-    """``applyInPandasWithState`` function: revise a client's visits per batch."""
+    """``applyInPandasWithState`` function: a client's visits that a batch changed.
+
+    Hits are merged one Arrow batch at a time, so a busy client's are never all
+    in memory.
+    """
 
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         if state.exists:
             rev, starts, ends, hits = state.get
-            visits = list(zip(starts, ends, hits))
+            before = list(zip(starts, ends, hits))
         else:
-            rev, visits = 0, []
-        epochs = np.concatenate([b["epoch"].to_numpy(dtype="int64") for b in batches])
-        visits = merge_visits(visits, _seconds(epochs), gap)
+            rev, before = 0, []
+        visits = before
+        for batch in batches:
+            visits = merge_visits(visits, _seconds(batch["epoch"].to_numpy(dtype="int64")), gap)
         rev += 1
         state.update((rev, [v[0] for v in visits], [v[1] for v in visits], [v[2] for v in visits]))
+        changed = changed_visits(before, visits)
         yield pd.DataFrame({
-            "ip": [key[0]],
-            "revision": [rev],
-            "visits": [[{"start_epoch": s, "end_epoch": e, "hits": h} for s, e, h in visits]],
+            "ip": [key[0]] * len(changed),
+            "revision": [rev] * len(changed),
+            "start_epoch": [v[0] for v in changed],
+            "end_epoch": [v[1] for v in changed],
+            "hits": [v[2] for v in changed],
         })
 
     return update
@@ -79,7 +97,7 @@ _COUNTERS = (
 RECORD_OUTPUT = (
     "ip string, revision long, "
     + ", ".join(f"{c} long" for c in _COUNTERS)
-    + ", visits array<struct<start_epoch: long, end_epoch: long, hits: long>>"
+    + ", session_count long, session_seconds long, session_pace_sum double"
     + ", templates map<string, long>"
 )
 RECORD_STATE = (
@@ -108,7 +126,10 @@ def _batch_counters(pdf: pd.DataFrame) -> np.ndarray:
 
 
 def record_updater(gap: int = SESSION_GAP_SECONDS):
-    """``applyInPandasWithState`` function: revise a client's behaviour record."""
+    """``applyInPandasWithState`` function: revise a client's behaviour record.
+
+    Visits stay in the state; the record only holds their number and sums.
+    """
 
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         if state.exists:
@@ -118,11 +139,11 @@ def record_updater(gap: int = SESSION_GAP_SECONDS):
             templates = dict(zip(tkeys, thits))
         else:
             rev, counters, visits, templates = 0, np.zeros(len(_COUNTERS), dtype="int64"), [], {}
-        pdf = pd.concat(list(batches), ignore_index=True)
-        counters = counters + _batch_counters(pdf)
-        visits = merge_visits(visits, _seconds(pdf["epoch"].to_numpy(dtype="int64")), gap)
-        for t, n in pdf["template"].value_counts().items():
-            templates[t] = templates.get(t, 0) + int(n)
+        for batch in batches:
+            counters = counters + _batch_counters(batch)
+            visits = merge_visits(visits, _seconds(batch["epoch"].to_numpy(dtype="int64")), gap)
+            for t, n in batch["template"].value_counts().items():
+                templates[t] = templates.get(t, 0) + int(n)
         rev += 1
         state.update((
             rev, counters.tolist(),
@@ -132,7 +153,9 @@ def record_updater(gap: int = SESSION_GAP_SECONDS):
         row = {"ip": [key[0]], "revision": [rev]}
         for name, value in zip(_COUNTERS, counters.tolist()):
             row[name] = [value]
-        row["visits"] = [[{"start_epoch": s, "end_epoch": e, "hits": h} for s, e, h in visits]]
+        row["session_count"] = [len(visits)]
+        row["session_seconds"] = [sum(end - start for start, end, _ in visits)]
+        row["session_pace_sum"] = [float(sum((end - start) / n for start, end, n in visits))]
         row["templates"] = [templates]
         yield pd.DataFrame(row)
 
