@@ -50,3 +50,10 @@ def test_behaviour_records_cover_all_files(spark, tmp_path):
     record, = jobs.client_features_result(spark, out, vocabulary).collect()
     assert (record["request_count"], record["total_bytes"], record["template_counts"]) == (4, 48, [4])
     assert (record["session_count"], record["session_seconds"], record["session_pace_sum"]) == (2, 1200, 400.0)
+
+
+def test_counts_leave_out_copies(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    _land(spark, landing, [(10, 0), (12, 1), (11, 2), (11, 2)])
+    jobs.start_url_counts(read_shipped(spark, landing), out, str(tmp_path / "state")).awaitTermination()
+    assert [tuple(row) for row in jobs.url_counts_result(spark, out).collect()] == [("/product/7", 3)]
