@@ -35,8 +35,13 @@ PIECES = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Entries kept of words and of neighbouring tokens; a full memo starts anew.
-MEMO = 500_000
+#: Entries kept of words and of neighbouring tokens. A full memo drops its newer half,
+#: as frequent entries come early.
+MEMO = 400_000
+#: Marks for words met before; a word is remembered from its second time on.
+SEEN = 1 << 22
+#: Rows whose token ids are held at once in a task.
+ROWS = 500
 #: Words of more characters are encoded but not remembered.
 MEMO_CHARS = 64
 
@@ -50,6 +55,7 @@ class BytePairs:
         self.names = {rank: str(rank) for rank in self.tokens}
         self._pieces = regex.compile(pieces)
         self._memo: dict[str, tuple[int, ...]] = {}
+        self._seen = bytearray(SEEN)
         self._neighbours: dict[tuple[int, int], bool] = {}
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         reached = {t: r for t, r in ranks.items() if self._merge(t) == [t]}
@@ -79,8 +85,7 @@ class BytePairs:
         return parts
 
     def _may_follow(self, left: int, right: int) -> bool:
-        if len(self._neighbours) >= MEMO:
-            self._neighbours.clear()
+        _make_room(self._neighbours)
         pair = [self.tokens[left], self.tokens[right]]
         fits = self._neighbours[left, right] = self._merge(pair[0] + pair[1]) == pair
         return fits
@@ -152,9 +157,11 @@ class BytePairs:
                 span = " " * (at > 0) + " ".join(words[at:end])
                 parts[at:end] = [self._encode_span(span), *[()] * (end - at - 1)]
                 if at and end == at + 1 and len(word) <= MEMO_CHARS and not _touches_space(word):
-                    if len(memo) >= MEMO:
-                        memo.clear()
-                    memo[word] = parts[at]
+                    slot = hash(word) % SEEN
+                    if self._seen[slot]:
+                        _make_room(memo)
+                        memo[word] = parts[at]
+                    self._seen[slot] = 1
             try:
                 at = parts.index(None, at + 1)
             except ValueError:
@@ -165,6 +172,12 @@ class BytePairs:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+def _make_room(memo: dict) -> None:
+    if len(memo) >= MEMO:
+        while len(memo) > MEMO // 2:
+            memo.popitem()
+
+
 def _touches_space(word: str) -> bool:
     return not word or word[0].isspace() or word[-1].isspace()
 
@@ -179,7 +192,8 @@ def load(rank_file: str) -> BytePairs:
 
 def _encode(batches: Iterator[pa.RecordBatch], rank_file: str, digests: bool) -> Iterator[pa.RecordBatch]:
     coder = load(rank_file)
-    for batch in batches:
+    parts = (batch.slice(at, ROWS) for batch in batches for at in range(0, batch.num_rows, ROWS))
+    for batch in parts:
         ids, counts, restored, id_digests, text_digests = [], [], [], [], []
         for text in batch.column(1):
             content = text.as_py() or ""
