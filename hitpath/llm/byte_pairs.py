@@ -26,8 +26,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitpath.llm.storage import read_table
-from hitpath.runtime import ship_package
+from hitpath.llm.storage import read_table, ship_package
 
 #: How a text is cut into pieces that are encoded separately.
 PIECES = (

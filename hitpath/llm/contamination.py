@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 
 from hitpath.llm import words
 from hitpath.llm.members import without
-from hitpath.llm.storage import read_table, saved
-from hitpath.runtime import ship_package
+from hitpath.llm.storage import read_table, saved, ship_package
 
 #: Words in a window; a shorter item is one window of all its words.
 WIDTH = 10

@@ -21,8 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitpath.llm.storage import read_table
-from hitpath.runtime import ship_package
+from hitpath.llm.storage import read_table, ship_package
 
 #: Families of common languages by ISO code; others form a family of their own.
 FAMILIES = {

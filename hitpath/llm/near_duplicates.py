@@ -28,8 +28,7 @@ from pyspark.sql import functions as F
 from hitpath.llm import words
 from hitpath.llm.components import connected_components
 from hitpath.llm.members import may_be_in
-from hitpath.llm.storage import read_table, saved
-from hitpath.runtime import ship_package
+from hitpath.llm.storage import read_table, saved, ship_package
 
 SUB_KEYS = 13
 SUB_KEY_HASHES = 3
@@ -113,7 +112,7 @@ def links_in_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
     Two sets are linked if ``100 * shared >= percent * union``. Only elements
     found in more than one set can be shared, so the incidence matrix keeps
-    those alone and is multiplied a few thousand columns at a time.
+    those alone and is multiplied a thousand columns at a time.
     """
     count = len(sets)
     sizes = np.array([len(s) for s in sets], np.int64)
@@ -124,14 +123,16 @@ def links_in_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
     order = np.argsort(rank, kind="stable")
     owner, rank = owner[order], rank[order]
     shared = np.zeros((count, count), np.float32)
-    step = 4096
+    step = 1024
     for low in range(0, int(rank[-1]) + 1 if len(rank) else 0, step):
         a, b = np.searchsorted(rank, (low, low + step))
         part = np.zeros((count, min(step, int(rank[-1]) + 1 - low)), np.float32)
         part[owner[a:b], rank[a:b] - low] = 1
         shared += part @ part.T
-    shared = shared.astype(np.int64)
-    linked = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
+    linked = np.empty((count, count), bool)
+    for at in range(0, count, 128):
+        some = shared[at : at + 128].astype(np.int64)
+        linked[at : at + 128] = 100 * some >= percent * (sizes[at : at + 128, None] + sizes - some)
     first = np.full(count, -1)
     for i in range(count):
         if first[i] < 0:
