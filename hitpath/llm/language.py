@@ -198,16 +198,19 @@ def held_out(doc_id: Column) -> Column:
 def in_a_known_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose text is in a language that ``labelled`` teaches.
 
-    Texts without letters go; all columns stay.
+    Texts without letters go; all columns stay. If ``labelled`` teaches no
+    language, every text with a letter stays.
     """
     ship_package(docs.sparkSession)
     model = learn(labelled.where(~held_out(F.col("doc_id"))))
 
-    @F.udf("string", useArrow=True)
-    def guess(text: str) -> str:
-        return predict(model, text)[0]
+    @F.udf("boolean", useArrow=True)
+    def stays(text: str) -> bool:
+        if not model.families:
+            return letter_counts(text) is not None
+        return predict(model, text)[0] != UNDETERMINED
 
-    return docs.where(guess(F.col("text").cast("string")) != UNDETERMINED)
+    return docs.where(stays(F.col("text").cast("string")))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hitpath.llm import (
     byte_pairs,
     chat_format,
@@ -257,6 +258,14 @@ def test_languages_of_made_up_words(spark):
     assert language.identify(docs, language.learn(docs.limit(0))).first().lang_pred == "und"
 
 
+def test_texts_stay_when_no_language_is_labelled(spark):
+    texts = ["some words", None, "12 🙂 !", "", "слова", "more words"]
+    docs = documents(spark, texts).withColumn("lang", F.lit(None).cast("string"))
+    stay = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert stay.columns == docs.columns
+    assert sorted(r.doc_id for r in stay.collect()) == [0, 4, 5]
+
+
 QUESTION = "A train leaves Paris with 120 people and after 3 hours it has carried 40 more of them to Rome in good time."
 
 
