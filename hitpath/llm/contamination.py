@@ -4,8 +4,8 @@ A text's words are made canonical: numbers, units after numbers and names become
 typed placeholders, all else lower case. Windows of successive words are hashed,
 and windows of texts join windows of benchmark items by hash. The values behind
 the placeholders are then compared along each alignment of a text and an item: a
-copy has the same values, a question with new parameters replaces each value by one
-other value throughout, and anything else only shares a sentence frame by chance.
+copied window has the same values, a question with new parameters replaces each value
+by one other value throughout, and anything else only shares a sentence frame by chance.
 
 Texts are hashed where they lie. Before the join, a bit map of fixed size, built from
 the benchmark's windows, removes almost every window that cannot join.
@@ -194,15 +194,22 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH
     aligned = (
         met.groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"))
         .agg(
-            F.collect_set("item_at").alias("found"),
+            F.collect_set(F.struct("item_at", pairs.alias("pairs"))).alias("met"),
             F.max("item_windows").alias("item_windows"),
-            F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
         )
+        .withColumn("pairs", F.array_distinct(F.flatten("met.pairs")))
     )
-    values = lambda side: F.size(F.array_distinct(F.transform("pairs", lambda p: p[side])))
-    consistent = (values("was") == F.size("pairs")) & (values("is") == F.size("pairs"))
+    # Values of the item that the text replaces by several; mostly there are none.
+    split = F.when(
+        F.size(F.array_distinct("pairs.was")) < F.size("pairs"),
+        F.filter("pairs", lambda p: F.exists("pairs", lambda q: (q["was"] == p["was"]) & (q["is"] != p["is"])))["was"],
+    ).otherwise(F.array().cast("array<string>"))
+    same = lambda window: F.forall(window["pairs"], lambda p: p["was"] == p["is"])
+    replaced = lambda window: ~F.arrays_overlap(window["pairs"]["was"], F.col("split"))
     return (
-        aligned.where(consistent)
+        aligned.withColumn("split", split)
+        .withColumn("found", F.filter("met", lambda window: same(window) | replaced(window))["item_at"])
+        .where(F.size("found") > 0)
         .withColumn("changed", F.exists("pairs", lambda p: p["was"] != p["is"]))
         .groupBy("doc_id", "item_id")
         .agg(

@@ -296,6 +296,19 @@ def test_one_value_replaced_by_two_is_no_copy(spark):
     assert [r.doc_id for r in found.collect() if r.coverage > 0.9] == [1]
 
 
+def test_copies_with_one_edited_value_or_equal_new_values_are_found(spark):
+    item = (
+        "the first of 5 boxes holds some red balls that were painted by hand in a small shop near the old "
+        "harbour while the last of 5 boxes holds only blue balls today"
+    )
+    sums = "if a baker sells 3 rolls and then 5 cakes to the same guest how much is left"
+    docs = documents(spark, [item.replace("last of 5", "last of 7"), sums.replace("3", "4").replace("5", "4")])
+    benchmark = spark.createDataFrame([(1, item), (2, sums)], "item_id bigint, text string")
+    found = {r.doc_id: r for r in contamination.find_contamination(docs, benchmark).collect()}
+    assert {i: r.item_id for i, r in found.items()} == {0: 1, 1: 2}
+    assert 0.5 < found[0].coverage < 1 and found[1].coverage == 1 and found[1].reparameterised
+
+
 def test_word_hashes_do_not_depend_on_where_a_word_stands(monkeypatch):
     text = "Aa b\tccé  aa\n" * 50
     whole = words.word_hashes(text)
