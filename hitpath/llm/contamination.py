@@ -6,6 +6,7 @@ and windows of texts join windows of benchmark items by hash. The values behind
 the placeholders are then compared along each alignment of a text and an item: a
 copied window has the same values, a question with new parameters replaces each value
 by one other value throughout, and anything else only shares a sentence frame by chance.
+Windows of mostly numbers and names have no frame to go by; only exact copies count there.
 
 Texts are hashed where they lie. Before the join, a bit map of fixed size, built from
 the benchmark's windows, removes almost every window that cannot join.
@@ -64,10 +65,14 @@ _UNIT_HASHES = {int(_hash_words(u.encode(), np.array([0]), np.array([len(u)]))[0
 
 
 class Canonical(NamedTuple):
-    """A text's canonical words: hash and kind of each, and where it stood."""
+    """A text's canonical words: hash and kind of each, and where it stood.
+
+    ``originals`` are the hashes of what the text says, without placeholders.
+    """
 
     data: bytes
     hashes: np.ndarray
+    originals: np.ndarray
     kinds: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
@@ -91,7 +96,7 @@ def canonical_words(text: str | None) -> Canonical:
         digit = _DIGIT[codes]
         inside[1:-1] |= ((codes[1:-1] == 46) | (codes[1:-1] == 44)) & digit[:-2] & digit[2:]
     starts, ends = words.runs(inside)
-    hashes = _hash_words(data, starts, ends)
+    hashes = originals = _hash_words(data, starts, ends)
     kinds = np.zeros(len(starts), np.int8)
     if len(starts):
         kinds[_DIGIT[codes[starts]]] = _NUMBER
@@ -102,29 +107,40 @@ def canonical_words(text: str | None) -> Canonical:
         within = np.concatenate(([False], stops[starts[1:]] == stops[ends[:-1]]))
         second = codes[np.minimum(starts + 1, len(codes) - 1)]
         kinds[within & _UPPER[codes[starts]] & _LOWER[second] & (ends - starts > 1)] = _NAME
-        placed = kinds > _LITERAL
-        hashes[placed] = _PLACEHOLDERS[kinds[placed]]
+        hashes = np.where(kinds > _LITERAL, _PLACEHOLDERS[kinds], originals)
         again = np.concatenate(([False], (kinds[1:] == _NAME) & (kinds[:-1] == _NAME)))
         first = np.flatnonzero(~again)
+        if again.any():
+            nth = np.arange(len(again)) - np.maximum.accumulate(np.where(again, 0, np.arange(len(again))))
+            originals = np.add.reduceat(np.where(again, words.mix(originals + nth.astype(np.uint64)), originals), first)
         ends = ends[np.append(first[1:], len(again)) - 1]
         hashes, kinds, starts = hashes[first], kinds[first], starts[first]
-    return Canonical(data, hashes, kinds, starts, ends)
+    return Canonical(data, hashes, originals, kinds, starts, ends)
 
 
 def windows(found: Canonical, width: int, wanted: np.ndarray | None = None) -> Iterator[tuple[int, int, list[str]]]:
     """Hash, position and placeholder values of each window of ``width`` words.
 
-    Windows with fewer literal words than placeholders are left out, since they
-    would match any list of numbers or names. With ``wanted``, a bit map, only
-    windows that it may hold are given.
+    Windows with fewer literal words than placeholders would match any list of
+    numbers or names, so they are hashed with their original words and have no
+    placeholder values. Windows of nothing but numbers and units are left out,
+    since tables and countings hold the same ones by chance. With ``wanted``, a
+    bit map, only windows that it may hold are given.
     """
     hashes = words.mix(words.sequence_hashes(found.hashes, width) + np.uint64(width))
+    if not len(hashes):
+        return
     literal = np.concatenate(([0], np.cumsum(found.kinds == _LITERAL)))
-    good = 2 * (literal[width:] - literal[:-width]) >= width if len(hashes) else np.zeros(0, bool)
+    words_or_names = np.concatenate(([0], np.cumsum((found.kinds == _LITERAL) | (found.kinds == _NAME))))
+    framed = 2 * (literal[width:] - literal[:-width]) >= width
+    exact = np.flatnonzero(~framed & (words_or_names[width:] > words_or_names[:-width]))
+    hashes[exact] = words.mix(words.sequence_hashes(found.originals, width, exact) + np.uint64(width))
+    good = framed.copy()
+    good[exact] = True
     if wanted is not None:
         good &= wanted[hashes >> np.uint64(64 - _MAP_BITS)]
     for at in np.flatnonzero(good).tolist():
-        slots = np.flatnonzero(found.kinds[at : at + width] > _LITERAL) + at
+        slots = np.flatnonzero(found.kinds[at : at + width] > _LITERAL) + at if framed[at] else []
         values = [found.data[found.starts[i] : found.ends[i]].decode("utf-8", "replace").lower() for i in slots]
         yield int(hashes[at].view(np.int64)), at, values
 
@@ -171,7 +187,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH
     ``item_id``, ``n_windows`` of the item found, ``coverage`` (their share of all
     its windows) and ``reparameterised`` (no alignment has all the same values).
     Null, empty and clean texts give no rows, nor do rows without an id; repeated
-    rows count once. Items with fewer than five words are not looked for.
+    rows count once. Items with fewer than five words, or of numbers and units alone,
+    are not looked for.
     """
     ship_package(docs.sparkSession)
     items = benchmark.where("item_id IS NOT NULL").select(

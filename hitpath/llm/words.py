@@ -70,12 +70,13 @@ def word_hashes(text: str | None) -> np.ndarray:
     return hash_ranges(data, *runs(~IS_SPACE[data]))
 
 
-def sequence_hashes(words: np.ndarray, width: int) -> np.ndarray:
-    """Hash of every run of ``width`` successive words."""
-    count = len(words) - width + 1
-    total = np.zeros(max(0, count), np.uint64)
-    for i in range(width if count > 0 else 0):
-        total += words[i : i + count] * _WORD_FACTORS[i % 64] + np.uint64(i // 64)
+def sequence_hashes(words: np.ndarray, width: int, at: np.ndarray | None = None) -> np.ndarray:
+    """Hash of every run of ``width`` successive words, or of those that start at ``at``."""
+    count = max(0, len(words) - width + 1)
+    total = np.zeros(count if at is None else len(at), np.uint64)
+    for i in range(width if len(total) else 0):
+        part = words[i : i + count] if at is None else words[at + i]
+        total += part * _WORD_FACTORS[i % 64] + np.uint64(i // 64)
     return mix(total)
 
 

@@ -309,6 +309,16 @@ def test_copies_with_one_edited_value_or_equal_new_values_are_found(spark):
     assert 0.5 < found[0].coverage < 1 and found[1].coverage == 1 and found[1].reparameterised
 
 
+def test_exact_copies_of_items_full_of_numbers_are_found(spark):
+    items = ["What is 12 * 35 + 7 - 4?", "Compute 8 + 15 + 22 + 31.", "Is New York 12, Oslo 7, Bern 9 or Kyiv 15?"]
+    texts = [f"Some text before. {item} And more." for item in items]
+    texts += ["What is 12 * 35 + 7 - 5?", "Compute 8 + 15 + 22 + 30.", "12 35 7 4 8 15 22 31"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = contamination.find_contamination(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1), (2, 2)}
+    assert not any(r.reparameterised for r in found)
+
+
 def test_word_hashes_do_not_depend_on_where_a_word_stands(monkeypatch):
     text = "Aa b\tccé  aa\n" * 50
     whole = words.word_hashes(text)
