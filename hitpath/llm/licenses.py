@@ -31,12 +31,19 @@ SENTENCES = {
     "gpl-3-named": r"(?:this \w+ is )?(?:licensed|released|distributed) under the gnu general public licen[sc]e(?: version)? 3(?:\.0)?",
     "gpl-2-later": r".*redistribute it and or modify it under the terms of the gnu general public licen[sc]e .*either version 2.*",
     "gpl-3-later": r".*redistribute it and or modify it under the terms of the gnu general public licen[sc]e .*either version 3.*",
+    # Notices with a semicolon before the version are two sentences.
+    "gpl-terms": r".*redistribute it and or modify it under the terms of the gnu general public licen[sc]e as published by the free software foundation",
+    "version-2-later": r"either version 2 of the licen[sc]e or at your option any later version",
+    "version-3-later": r"either version 3 of the licen[sc]e or at your option any later version",
+    "version-2-only": r"version 2 of the licen[sc]e",
+    "version-3-only": r"version 3 of the licen[sc]e",
     "lgpl-named": r".*under the (?:terms of the )?gnu (?:lesser|library) general public licen[sc]e.*",
     "agpl-3-named": r".*under the (?:terms of the )?gnu affero general public licen[sc]e.*",
     "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted.*",
     "bsd-source": r"(?:\d )?redistributions of source code must retain the above copyright notice.*",
     "bsd-binary": r"(?:\d )?redistributions in binary form must reproduce the above copyright notice.*",
-    "bsd-endorse": r"(?:\d )?neither the name of .* may be used to endorse or promote products.*",
+    # An owner such as "Example Inc." ends a sentence, so the second half is enough.
+    "bsd-endorse": r"(?:(?:\d )?neither the name of|nor the names? of) .* may be used to endorse or promote products.*",
     "as-is-bsd": r"this software is provided by the copyright holders? and contributors as is.*",
     "bsd-named": r"(?:this \w+ is )?(?:licensed|released|distributed) under (?:the|a) (?:\S+ clause )?bsd licen[sc]e",
     "isc-grant": r"permission to use copy modify and or distribute this software for any purpose.*",
@@ -67,6 +74,10 @@ RULES = (
     ("Apache-2.0", ("apache-2-named",)),
     ("GPL-3.0-or-later", ("gpl-3-later",)),
     ("GPL-2.0-or-later", ("gpl-2-later",)),
+    ("GPL-3.0-or-later", ("gpl-terms", "version-3-later")),
+    ("GPL-2.0-or-later", ("gpl-terms", "version-2-later")),
+    ("GPL-3.0-only", ("gpl-terms", "version-3-only")),
+    ("GPL-2.0-only", ("gpl-terms", "version-2-only")),
     ("GPL-3.0-only", ("gpl-3-named",)),
     ("GPL-2.0-only", ("gpl-2-named",)),
     ("AGPL-3.0", ("agpl-3-named",)),

@@ -241,6 +241,45 @@ def test_licences_follow_their_sentences(spark):
     assert [r.n_unknown for r in rows][7:] == [1, 0, 0, 0]
 
 
+GPL_2 = """
+    This program is free software; you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation; either version 2 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.
+"""
+BSD_3 = """
+// Redistribution and use in source and binary forms, with or without
+// modification, are permitted provided that the following conditions are
+// met:
+//
+//    * Redistributions of source code must retain the above copyright
+// notice, this list of conditions and the following disclaimer.
+//    * Redistributions in binary form must reproduce the above
+// copyright notice, this list of conditions and the following disclaimer
+// in the documentation and/or other materials provided with the
+// distribution.
+//    * Neither the name of Google Inc. nor the names of its
+// contributors may be used to endorse or promote products derived from
+// this software without specific prior written permission.
+"""
+
+
+def test_official_notices_cut_inside_a_sentence(spark):
+    cases = {
+        GPL_2: ["GPL-2.0-or-later"], GPL_2.replace("version 2", "version 3"): ["GPL-3.0-or-later"],
+        GPL_2.replace("Foundation; either", "Foundation, either"): ["GPL-2.0-or-later"],
+        GPL_2.replace("either version 2 of the License, or\n    (at your option) any later version", "version 2 of the License"): ["GPL-2.0-only"],
+        GPL_2.replace("GNU General", "GNU Lesser General"): ["LGPL"], BSD_3: ["BSD-3-Clause"],
+    }
+    rows = licenses.recognise_licenses(documents(spark, [*cases])).orderBy("doc_id").collect()
+    assert [r.licenses for r in rows] == [*cases.values()]
+
+
 def test_languages_of_made_up_words(spark):
     draw = random.Random(6)
     letters = {"en": "thandeor", "de": "schungei", "fr": "éauoivle", "es": "ciónadoz"}
