@@ -117,24 +117,35 @@ class Place(NamedTuple):
     bounds: list[int]
 
 
+def _gaps(text: str, taken: list[Span]) -> list[tuple[int, int]]:
+    """What lies between the spans that patterns have ``taken``."""
+    gaps, at = [], 0
+    for _, start, end in sorted(taken, key=lambda span: span[1]):
+        if start > at:
+            gaps.append((at, start))
+        at = max(at, end)
+    return [*gaps, (at, len(text))]
+
+
 def places(text: str, taken: list[Span]) -> Iterator[Place]:
-    """Runs of digit groups and surroundings of ``@`` that no pattern has taken."""
-    found = []
-    for run in _PLACE.finditer(text):
-        if run.end() - run.start() >= 7:
-            start = run.start()
-            while start and text[start - 1] in "+(":
-                start -= 1
-            found.append((start, run.end()))
-    at = text.find("@")
-    while at >= 0:
-        before, after = _AROUND_AT.search(text[max(0, at - 66) : at]), _AFTER_AT.match(text, at + 1)
-        if before and after:
-            found.append((at - len(before[0]), after.end()))
-        at = text.find("@", at + 1)
+    """Runs of digit groups and surroundings of ``@`` between the spans that patterns have taken."""
+    found, gaps = [], _gaps(text, taken)
+    for low, high in gaps:
+        for run in _PLACE.finditer(text, low, high):
+            if run.end() - run.start() >= 7:
+                start = run.start()
+                while start > low and text[start - 1] in "+(":
+                    start -= 1
+                found.append((start, run.end()))
+    for low, high in gaps:
+        at = text.find("@", low, high)
+        while at >= 0:
+            before, after = _AROUND_AT.search(text[max(low, at - 66) : at]), _AFTER_AT.match(text, at + 1, high)
+            if before and after:
+                found.append((at - len(before[0]), after.end()))
+            at = text.find("@", at + 1, high)
     for start, end in found:
-        if all(end <= s or e <= start for _, s, e in taken):
-            yield Place(text, [start, *(start + m.end() for m in _TOKEN.finditer(text[start:end]))])
+        yield Place(text, [start, *(start + m.end() for m in _TOKEN.finditer(text[start:end]))])
 
 
 def segment_features(place: Place, first: int, last: int) -> list[float] | None:

@@ -151,6 +151,19 @@ def test_the_segment_model_on_lines_it_never_saw():
     assert right >= 0.7 * known
 
 
+def test_the_segment_model_beside_what_patterns_found():
+    weights = personal_data.default_weights()
+    lines = {  # made-up contacts
+        "Jo, (555) 010-4477, 4111 1111 1111 1111": ["(555) 010-4477"],
+        "10.0.0.7, (555) 010-4477, jo@example.org": ["(555) 010-4477"],
+        "mail jo @ example.org. al@example.org": ["jo @ example.org"],
+        "10.0.0.7, 2025-01-10 12:33:10, 200, 5120": [],
+    }
+    for text, want in lines.items():
+        found = personal_data.model_spans(text, personal_data.pattern_spans(text), weights)
+        assert [text[start:end] for _, start, end in found] == want
+
+
 def test_best_segments_equal_all_segmentations():
     weights = personal_data.default_weights()
     for text, _ in personal_data.example_lines(60, seed=3):
