@@ -13,6 +13,9 @@ it names, and the job that applies it to a folder of tables:
 - ``language``         language identification
 - ``chat_format``      conversations as training text with a loss mask
 - ``licenses``         licences named or quoted in texts
+- ``collocations``     frequent phrases whose words belong together
+- ``manifest``         Merkle manifests of datasets, and checks of copies against them
+- ``prefix_tokens``    BPE encoding and decoding with a tokenizer file
 
 Nothing else in the library depends on this package.
 """
