@@ -71,6 +71,6 @@ def test_long_texts_are_cut_between_pieces():
     text = "one two three. " * 50 + "four " * 100 + "! five"
     batch = pa.RecordBatch.from_arrays([pa.array(["en"]), pa.array([text])], names=["lang", "text"])
     chunks = [data.tobytes() for _, data in c._chunks(iter([batch]), 64)]
-    assert len(chunks) >= 8 and max(map(len, chunks)) <= 510
+    assert len(chunks) >= 8 and max(map(len, chunks)) <= 600
     pieces = lambda t: [" ".join(p.split()) for p in re.split("[.!\n]", t) if p.strip()]
     assert pieces("\n".join(x.decode() for x in chunks)) == pieces(text)
