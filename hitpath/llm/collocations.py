@@ -33,6 +33,9 @@ MAP_BITS = 27
 #: Bytes of text that a task takes at once; longer ones are cut between pieces.
 CHUNK = 4 * 1024 * 1024
 
+#: A language's phrases are ranked in so many groups before the best of each are ranked together.
+RANKED_APART = 64
+
 #: Phrases do not cross these characters.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 #: Every break becomes a line feed, a tab a space, and A-Z lower case.
@@ -197,8 +200,10 @@ def collocations(
     hidden = F.expr(f"100 * CAST(longer AS DECIMAL(20, 0)) >= {covered} * CAST(a AS DECIMAL(20, 0))")
     left = scored.join(longer, ["lang", "phrase"], "left").where(~F.coalesce(hidden, F.lit(False)))
 
-    order = Window.partitionBy("lang").orderBy(F.desc("weakest.score"), F.desc("a"), "phrase")
-    best = left.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    order = F.desc("weakest.score"), F.desc("a"), F.asc("phrase")
+    some = Window.partitionBy("lang", F.pmod(F.hash("phrase"), F.lit(RANKED_APART))).orderBy(*order)
+    best = left.withColumn("rank", F.row_number().over(some)).where(F.col("rank") <= most)
+    best = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= most)
     words_of = counts.where("phrase = ''").select("lang", "n")
     return best.join(words_of, "lang").select(
         "lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score"
