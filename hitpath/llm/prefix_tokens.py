@@ -83,14 +83,15 @@ class PrefixEncoder:
         for rank, (left, right, merged) in enumerate(parts):
             self._merges[left, right] = rank, merged
             self._made[merged] = rank, left, right
+        # A match is a token, its length and what is known of the tokens that may follow it.
         self._automaton = ahocorasick.Automaton()
         for number, token in self._tokens.items():
-            self._automaton.add_word(token.decode("latin-1"), (number, len(token)))
+            self._automaton.add_word(token.decode("latin-1"), (number, len(token), {}))
         self._automaton.make_automaton()
         self._pieces = regex.compile(PIECES)
         self._edges = functools.cache(self._edge)
         self._whole = functools.cache(lambda token: self.merge(self._tokens[token]) == [token])
-        self._neighbours: dict[tuple[int, int], bool] = {}
+        self._start, self._answers = (-1, 0, {}), 0
         self._remembered_pieces = _Remembered(self.encode_piece)
         self._remembered_spans = _Remembered(self._encode_span)
 
@@ -123,10 +124,14 @@ class PrefixEncoder:
                 return steps[::-1]
             taken, token = self._made[token][0], self._made[token][side]
 
-    def _may_follow(self, left: int, right: int) -> bool:
-        if len(self._neighbours) >= REMEMBERED:
-            self._neighbours.clear()
-        fits = self._neighbours[left, right] = self._stays_apart(left, right)
+    def _may_follow(self, before: tuple[int, int, dict[int, bool]], token: int) -> bool:
+        """Whether a token may follow another one; the answer is kept with that one."""
+        if self._answers >= REMEMBERED:
+            for _, _, followers in (self._start, *self._automaton.values()):
+                followers.clear()
+            self._answers = 0
+        self._answers += 1
+        fits = before[2][token] = self._stays_apart(before[0], token)
         return fits
 
     def _stays_apart(self, left: int, right: int) -> bool:
@@ -154,25 +159,26 @@ class PrefixEncoder:
     def encode_piece(self, piece: str) -> bytes:
         """Token ids of one piece, each as four bytes."""
         data = piece.encode().decode("latin-1")
-        last, lengths, known = [-1] * (len(data) + 1), [0] * (len(data) + 1), self._neighbours
-        for place, (token, length) in self._automaton.iter(data):
-            end = place + 1
-            if last[end] >= 0:
-                continue
-            before = last[end - length]
-            if before < 0 and end > length:
-                continue
-            fits = known.get((before, token))
-            if fits is None:
-                fits = self._may_follow(before, token)
-            if fits:
-                last[end], lengths[end] = token, length
-        packed, end = [], len(data)
-        while end:
-            if last[end] < 0:
+        # Entry i is for the prefix that ends with byte i; the last one, -1, for the empty prefix.
+        last = [None] * (len(data) + 1)
+        last[-1] = self._start
+        for end, match in self._automaton.iter(data):
+            if last[end] is None:
+                token, length, _ = match
+                before = last[end - length]
+                if before is not None:
+                    fits = before[2].get(token)
+                    if fits is None:
+                        fits = self._may_follow(before, token)
+                    if fits:
+                        last[end] = match
+        packed, end = [], len(data) - 1
+        while end >= 0:
+            if last[end] is None:
                 raise ValueError("the tokenizer file lacks single bytes of this text")
-            packed.append(self._packed[last[end]])
-            end -= lengths[end]
+            token, length, _ = last[end]
+            packed.append(self._packed[token])
+            end -= length
         return b"".join(reversed(packed))
 
     def _encode_span(self, span: str) -> bytes:
