@@ -9,8 +9,8 @@ with a similarity of 0.8 misses every table with a probability below 2 in
 10,000, and below 1 in 100,000 from 0.87.
 
 Inside a table, classes are only linked to the smallest class that shares their
-key, never to one another. Classes that meet in several tables form a family;
-all real links lie within a family. Each family is then compared completely, on
+key, never to one another. Classes that meet in any table form a family, so two
+classes that share a key are always in one. Each family is then compared completely, on
 full shingle sets, by matrix products over blocks of bounded size, and what
 leaves a block is one link per text, not its pairs.
 """
@@ -32,8 +32,6 @@ from hitpath.llm.storage import read_table, saved, ship_package
 
 SUB_KEYS = 13
 SUB_KEY_HASHES = 3
-#: Tables in which a class must meet another before both are compared in full.
-MEETINGS = 4
 #: A block of a family holds about this many texts and characters at most.
 BLOCK_TEXTS = 1024
 BLOCK_CHARS = 16_000_000
@@ -98,13 +96,7 @@ def _families(classes: DataFrame) -> DataFrame:
         .select("class_id", "one", F.explode("second").alias("two"))
         .select("class_id", F.xxhash64("one", "two").alias("key"))
     )
-    meetings = (
-        keys.join(_shared(keys), "key")
-        .where("class_id <> a")
-        .groupBy("a", F.col("class_id").alias("b"))
-        .agg(F.count(F.lit(1)).alias("tables"))
-    )
-    return connected_components(meetings.where(F.col("tables") >= MEETINGS).select("a", "b"))
+    return connected_components(keys.join(_shared(keys), "key").select("a", F.col("class_id").alias("b")))
 
 
 def links_in_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
