@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from table_checks import DATA_DIR, assert_same_rows, duck, rows_of_spark, rows_of_sql
-from hitpath.plans import behaviour, clustering, logs, reports, vectors, vocabulary
+from hitpath.plans import behaviour, clustering, logs, paths, reports, shipping, vectors, vocabulary
 
 CASES = {
     "dedupe_access_lines": (logs.dedupe_access_lines, logs.DEDUPE_ACCESS_LINES_SQL),
@@ -63,6 +63,10 @@ CASES = {
     "index_clients": (vectors.index_clients, vectors.INDEX_CLIENTS_SQL),
     "kmeans_assign": (clustering.kmeans_assign, clustering.KMEANS_ASSIGN_SQL),
     "cluster_members": (clustering.cluster_members, clustering.CLUSTER_MEMBERS_SQL),
+    "template_transitions": (paths.template_transitions, paths.TEMPLATE_TRANSITIONS_SQL),
+    "crawler_traffic_report": (shipping.crawler_traffic_report, shipping.CRAWLER_TRAFFIC_REPORT_SQL),
+    "late_lines_report": (shipping.late_lines_report, shipping.LATE_LINES_REPORT_SQL),
+    "log_file_completeness": (shipping.log_file_completeness, shipping.LOG_FILE_COMPLETENESS_SQL),
     "cluster_profiles": (clustering.cluster_profiles, clustering.CLUSTER_PROFILES_SQL),
 }
 
