@@ -104,6 +104,22 @@ def kmeans_cluster_clients_compat(
     return write_members(kmeans_clusters(indexed, k, max_iter, seed), out)
 
 
+def current_vectors(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stages 1 to 4 of :func:`cluster_clients`: the vocabulary, the raw and the scaled client vectors."""
+    kept_table, _ = write_filter_stage(kept_lines(spark, tables_dir), os.path.join(out, "filter"))
+
+    records = parse_access_log(kept_table).select(*KEY, *HIT_FIELDS)
+    templated = write_parquet(with_template(records), os.path.join(out, "templated"))
+    vocab = current_vocabulary(templated, os.path.join(out, "vocabulary"))
+    write_vocabulary(vocab, os.path.join(out, "vocabulary", "know-urls"))
+
+    hits = typed_hits(templated, vocab, compat_time=True)
+    raw = write_vectors(raw_client_vectors(hits, vocab), os.path.join(out, "vectors"), "vector-params")
+
+    _, scaled = write_scaling(raw, os.path.join(out, "scaling"))
+    return vocab, raw, scaled
+
+
 def cluster_clients(
     spark: SparkSession,
     tables_dir: str,
@@ -124,17 +140,7 @@ def cluster_clients(
     executor never recomputes more than one stage.
     """
     out = new_run_dir(spark, out_dir, "cluster_clients")
-    kept_table, _ = write_filter_stage(kept_lines(spark, tables_dir), os.path.join(out, "filter"))
-
-    records = parse_access_log(kept_table).select(*KEY, *HIT_FIELDS)
-    templated = write_parquet(with_template(records), os.path.join(out, "templated"))
-    vocab = current_vocabulary(templated, os.path.join(out, "vocabulary"))
-    write_vocabulary(vocab, os.path.join(out, "vocabulary", "know-urls"))
-
-    hits = typed_hits(templated, vocab, compat_time=True)
-    raw = write_vectors(raw_client_vectors(hits, vocab), os.path.join(out, "vectors"), "vector-params")
-
-    _, scaled = write_scaling(raw, os.path.join(out, "scaling"))
+    _, _, scaled = current_vectors(spark, tables_dir, out)
     return write_members(kmeans_clusters(scaled, k, max_iter, seed), os.path.join(out, "kmeans"))
 
 
