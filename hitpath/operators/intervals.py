@@ -25,6 +25,16 @@ def _earlier_end(*keys: str) -> Column:
     return F.max("end").over(before)
 
 
+def joined(covered: DataFrame, *keys: str) -> DataFrame:
+    """``keys, start, end, lines``: stretches that touch or overlap, put together."""
+    opens = F.when(F.col("start") <= _earlier_end(*keys), 0).otherwise(1)
+    running = Window.partitionBy(*keys).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = covered.withColumn("opens", opens).withColumn("number", F.sum("opens").over(running))
+    return numbered.groupBy(*keys, "number").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("lines").alias("lines")
+    ).drop("number")
+
+
 def stretches(lines: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """``server, file, start, end, lines``: covered bytes, ``end`` left out, by range of the file.
 
@@ -33,14 +43,9 @@ def stretches(lines: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     rows = lines.select(
         "server", "file", F.floor(F.col("byte_offset") / range_bytes).alias("range"),
         F.col("byte_offset").alias("start"), (F.col("byte_offset") + F.col("size")).alias("end"),
+        F.lit(1).cast("bigint").alias("lines"),
     )
-    keys = ("server", "file", "range")
-    opens = F.when(F.col("start") <= _earlier_end(*keys), 0).otherwise(1)
-    running = Window.partitionBy(*keys).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = rows.withColumn("opens", opens).withColumn("number", F.sum("opens").over(running))
-    return numbered.groupBy(*keys, "number").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.count(F.lit(1)).alias("lines")
-    ).drop("range", "number")
+    return joined(rows, "server", "file", "range").drop("range")
 
 
 def with_gap_before(covered: DataFrame) -> DataFrame:

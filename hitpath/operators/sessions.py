@@ -61,6 +61,22 @@ def sessionize(hits: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     )
 
 
+def merge_visits(visits: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Visits of all hits behind ``ip, start_epoch, end_epoch, hits`` rows.
+
+    Each row is a visit found in a part of the hits, or a second of them. Rows less than
+    ``gap`` seconds apart belong to one visit, whatever parts they come from.
+    """
+    order = Window.partitionBy("ip").orderBy("start_epoch", "end_epoch")
+    reached = F.max("end_epoch").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("start_epoch") - reached < gap, 0).otherwise(1)
+    running = order.rowsBetween(Window.unboundedPreceding, 0)
+    numbered = visits.withColumn("_open", opens).withColumn("session_id", F.sum("_open").over(running) - 1)
+    return numbered.groupBy("ip", "session_id").agg(
+        F.min("start_epoch").alias("start_epoch"), F.max("end_epoch").alias("end_epoch"), F.sum("hits").alias("hits")
+    )
+
+
 def sessionize_compat(hits: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Visits by the legacy rule, with ``open``; discarded hits are in none."""
     sec = hits_per_second(hits)

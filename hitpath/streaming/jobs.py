@@ -2,40 +2,44 @@
 
 Every ``start_*`` function takes a stream of shipped lines (see
 :mod:`hitpath.streaming.shipped`), an output folder and a checkpoint
-folder, and returns the started :class:`StreamingQuery`. Progress, state
-and sink commits live in the checkpoint folder, so a stopped query resumes
-where it stopped, exactly once. Every ``*_result`` function reads the
-current result from the output folder as a batch DataFrame.
-
-Sinks:
-
-- append-only outputs (kept lines, new addresses, new templates) use the
-  Parquet file sink, whose commit log makes each micro-batch exactly once;
-- revised outputs (URL counts, visits, behaviour records) are written by
-  ``foreachBatch`` or appended as numbered revisions; a micro-batch replayed
-  after a failure overwrites its own folder, so writes are idempotent, and
-  readers keep the newest revision per key.
+folder, and returns the started :class:`StreamingQuery`. Progress lives in
+the checkpoint folder, and what a job remembers of earlier lines lives beside
+its output, so a stopped query resumes where it stopped and counts each line
+once. Give every checkpoint folder an output folder of its own. Every
+``*_result`` function reads the current result from the output folder as a
+batch DataFrame.
+
+Outputs:
+
+- kept lines, new addresses and new templates are appended, once each;
+- URL counts, visits and behaviour records are revised: every micro-batch is summed by
+  Spark first and then merged into the rows of the keys that it changes (see
+  :mod:`hitpath.streaming.revisions`). A micro-batch repeated after a failure writes the
+  same rows to the same place.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from hitpath.config import LINE_KEY, SESSION_GAP_SECONDS
+from hitpath.config import FEATURE_COLUMNS, LINE_KEY, SESSION_GAP_SECONDS
+from hitpath.functions.grammar import matches_grammar, request_field, request_parts
 from hitpath.operators import features as feat
 from hitpath.operators.filters import kept_by_filter_stage, record_is_kept
+from hitpath.operators.intervals import bytes_of
 from hitpath.operators.parsing import parse_access_log, with_epoch, with_numeric_status_bytes
 from hitpath.operators.ranking import number_in_order
 from hitpath.operators.vocabulary import with_template
-from hitpath.streaming import state
-from hitpath.streaming.shipped import DEFAULT_DELAY, physical_lines, use_rocksdb_state
+from hitpath.operators.sessions import hits_per_second, merge_visits, session_stats
 from hitpath.runtime import ship_package
 from hitpath.sources.sinks import read_if_written
+from hitpath.streaming.revisions import Revisions
+from hitpath.streaming.shipped import new_lines, remember, seen_lines, use_rocksdb_state
 
 KEY = list(LINE_KEY)
 
@@ -55,49 +59,78 @@ def _start(df: DataFrame, checkpoint_dir: str, trigger: dict | None, **sink) ->
     return writer.outputMode(mode).start()
 
 
-def _upsert_log(out_dir: str):
-    """``foreachBatch`` writer of changed rows into ``out_dir/batch=<id>``."""
+def _start_revising(
+    stream: DataFrame, payload: Callable[[DataFrame], DataFrame], revise: Callable[[DataFrame, int], None],
+    out_dir: str, checkpoint_dir: str, trigger: dict | None,
+) -> StreamingQuery:
+    """Call ``revise`` with the new lines of every micro-batch.
+
+    ``payload`` adds what the job derives from a line, and leaves it null in lines that
+    the job does not need: their positions still go into the memory of seen lines.
+    """
+    seen = seen_lines(os.path.join(out_dir, "seen"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
+        lines = payload(batch.withColumn("size", bytes_of(F.col("line"))))
+        new = new_lines(lines, seen, batch_id).persist()
+        try:
+            revise(new, batch_id)
+            remember(new, seen, batch_id)
+        finally:
+            new.unpersist()
 
-    return write
+    return _start(stream, checkpoint_dir, trigger, foreach_batch=write)
 
 
 # Kept lines ---------------------------------------------------------------
 
 
 def start_filter_log(
-    stream: DataFrame, out_dir: str, checkpoint_dir: str,
-    trigger: dict | None = None, delay: str = DEFAULT_DELAY,
+    stream: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Append each kept physical line, verbatim, once."""
-    kept = stream.where(kept_by_filter_stage(F.col("line")))
-    unique = physical_lines(kept, delay).select(*KEY, "line")
-    return _start(unique, checkpoint_dir, trigger, format="parquet", options={"path": out_dir})
+
+    def payload(lines: DataFrame) -> DataFrame:
+        kept = F.when(kept_by_filter_stage(F.col("line")), F.col("line"))
+        return lines.select(*KEY, "size", kept.alias("line"))
+
+    def append(new: DataFrame, batch_id: int) -> None:
+        kept = new.where(F.col("line").isNotNull()).select(*KEY, "line")
+        kept.write.mode("overwrite").parquet(os.path.join(out_dir, "kept", f"batch={batch_id}"))
+
+    return _start_revising(stream, payload, append, out_dir, checkpoint_dir, trigger)
 
 
 def filter_log_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_if_written(spark, out_dir, "server string, file string, byte_offset long, line string")
+    schema = "server string, file string, byte_offset long, line string"
+    return read_if_written(spark, os.path.join(out_dir, "kept"), schema).select(*KEY, "line")
 
 
 # URL counts ---------------------------------------------------------------
 
 
+def _url_counts(out_dir: str) -> Revisions:
+    return Revisions(os.path.join(out_dir, "counts"), ("url",), "url string, requests long")
+
+
 def start_url_counts(
-    stream: DataFrame, out_dir: str, checkpoint_dir: str,
-    trigger: dict | None = None, delay: str = DEFAULT_DELAY,
+    stream: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Running requests per raw URL; changed counts are upserted each batch."""
-    use_rocksdb_state(stream.sparkSession)
-    rec = parse_access_log(physical_lines(stream, delay).select(*KEY, "shipped_at", "line"))
-    counts = rec.groupBy("url").agg(F.count(F.lit(1)).alias("requests"))
-    return _start(counts, checkpoint_dir, trigger, mode="update", foreach_batch=_upsert_log(out_dir))
+    """Running requests per raw URL; changed counts are written with each batch."""
+
+    def payload(lines: DataFrame) -> DataFrame:
+        url = F.when(matches_grammar(F.col("line")), request_parts(request_field(F.col("line")))[1])
+        return lines.select(*KEY, "size", url.alias("url"))
+
+    def count(new: DataFrame, batch_id: int) -> None:
+        urls = new.where(F.col("url").isNotNull()).groupBy("url").agg(F.count(F.lit(1)).alias("requests"))
+        _url_counts(out_dir).add(urls, batch_id)
+
+    return _start_revising(stream, payload, count, out_dir, checkpoint_dir, trigger)
 
 
 def url_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = read_if_written(spark, out_dir, "url string, requests long, batch long")
-    return log.groupBy("url").agg(F.max_by("requests", "batch").cast("bigint").alias("requests"))
+    return _url_counts(out_dir).current(spark)
 
 
 # Distinct addresses -------------------------------------------------------
@@ -119,44 +152,50 @@ def unique_ips_result(spark: SparkSession, out_dir: str) -> DataFrame:
 # Hits shared by visits and behaviour ---------------------------------------
 
 
-def _hits(stream: DataFrame, delay: str) -> DataFrame:
-    rec = parse_access_log(physical_lines(stream, delay).select(*KEY, "shipped_at", "line"))
-    rec = rec.where(record_is_kept())
-    rec = with_epoch(rec).where(F.col("epoch").isNotNull())
-    return with_numeric_status_bytes(with_template(rec)).select(
-        "ip", F.col("epoch").cast("long"), "verb", "template", "status", "bytes"
+def _hits(lines: DataFrame) -> DataFrame:
+    """Position and size of every line, and the typed hit of those that the filter stage keeps."""
+    rest = lines.where(~kept_by_filter_stage(F.col("line"))).select(*KEY, "size")
+    rec = with_epoch(parse_access_log(lines.where(kept_by_filter_stage(F.col("line"))).select(*KEY, "size", "line")))
+    hits = with_numeric_status_bytes(with_template(rec)).select(
+        *KEY, "size", "ip", F.col("epoch").cast("long"), "verb", "template", "status", "bytes"
     )
+    return hits.unionByName(rest, allowMissingColumns=True)
 
 
 # Visits -------------------------------------------------------------------
 
 
+def _visits(out_dir: str) -> Revisions:
+    return Revisions(os.path.join(out_dir, "visits"), ("ip",), "ip string, start_epoch long, end_epoch long, hits long")
+
+
+def _revise_visits(hits: DataFrame, out_dir: str, batch_id: int, gap: int) -> None:
+    """Merge a batch's hits, summed by client and second, into the visits of their clients."""
+    seconds = hits_per_second(hits).select(
+        "ip", F.col("epoch").alias("start_epoch"), F.col("epoch").alias("end_epoch"), F.col("n").alias("hits")
+    )
+    visits = _visits(out_dir)
+    merged = merge_visits(visits.touched(seconds, batch_id).unionByName(seconds), gap)
+    visits.write(merged.drop("session_id"), batch_id)
+
+
 def start_sessionize(
     stream: DataFrame, out_dir: str, checkpoint_dir: str,
-    trigger: dict | None = None, delay: str = DEFAULT_DELAY, gap: int = SESSION_GAP_SECONDS,
+    trigger: dict | None = None, gap: int = SESSION_GAP_SECONDS,
 ) -> StreamingQuery:
     """Revise each client's visits as hits arrive, late ones included."""
-    use_rocksdb_state(stream.sparkSession)
-    revised = _hits(stream, delay).select("ip", "epoch").groupBy("ip").applyInPandasWithState(
-        state.visits_updater(gap), state.VISITS_OUTPUT, state.VISITS_STATE, "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return _start(revised, checkpoint_dir, trigger, format="parquet", options={"path": out_dir})
+
+    def revise(new: DataFrame, batch_id: int) -> None:
+        _revise_visits(new.where(F.col("epoch").isNotNull()), out_dir, batch_id, gap)
+
+    return _start_revising(stream, _hits, revise, out_dir, checkpoint_dir, trigger)
 
 
 def sessionize_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every client's visits as last revised, numbered from 0 in order of time."""
-    log = read_if_written(spark, out_dir, state.VISITS_OUTPUT)
-    latest = log.groupBy("ip", "start_epoch").agg(
-        F.max_by(F.struct("end_epoch", "hits"), "revision").alias("v")
-    )
     place = F.row_number().over(Window.partitionBy("ip").orderBy("start_epoch"))
-    return latest.where("v.hits > 0").select(
-        "ip",
-        (place - 1).cast("bigint").alias("session_id"),
-        "start_epoch",
-        F.col("v.end_epoch").alias("end_epoch"),
-        F.col("v.hits").alias("hits"),
+    return _visits(out_dir).current(spark).select(
+        "ip", (place - 1).cast("bigint").alias("session_id"), "start_epoch", "end_epoch", "hits"
     )
 
 
@@ -202,44 +241,42 @@ def vocabulary_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # Behaviour records --------------------------------------------------------
 
+_COUNTERS = [c for c in FEATURE_COLUMNS if not c.startswith("session_")]
+
+
+def _counters(out_dir: str) -> Revisions:
+    columns = ", ".join(f"{c} long" for c in _COUNTERS)
+    return Revisions(os.path.join(out_dir, "counters"), ("ip",), f"ip string, {columns}")
+
+
+def _templates(out_dir: str) -> Revisions:
+    return Revisions(os.path.join(out_dir, "templates"), ("ip", "template"), "ip string, template string, hits long")
+
 
 def start_client_features(
     stream: DataFrame, out_dir: str, checkpoint_dir: str,
-    trigger: dict | None = None, delay: str = DEFAULT_DELAY, gap: int = SESSION_GAP_SECONDS,
+    trigger: dict | None = None, gap: int = SESSION_GAP_SECONDS,
 ) -> StreamingQuery:
     """Revise each client's behaviour record as hits arrive."""
-    use_rocksdb_state(stream.sparkSession)
-    revised = _hits(stream, delay).groupBy("ip").applyInPandasWithState(
-        state.record_updater(gap), state.RECORD_OUTPUT, state.RECORD_STATE, "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return _start(revised, checkpoint_dir, trigger, format="parquet", options={"path": out_dir})
+
+    def revise(new: DataFrame, batch_id: int) -> None:
+        hits = new.where(F.col("epoch").isNotNull())
+        _revise_visits(hits, out_dir, batch_id, gap)
+        _counters(out_dir).add(feat.client_counters(hits), batch_id)
+        _templates(out_dir).add(hits.groupBy("ip", "template").agg(F.count(F.lit(1)).alias("hits")), batch_id)
+
+    return _start_revising(stream, _hits, revise, out_dir, checkpoint_dir, trigger)
 
 
 def client_features_result(spark: SparkSession, out_dir: str, vocabulary: DataFrame) -> DataFrame:
     """The newest record per client, template counts indexed by ``vocabulary``
     renumbered in ascending template order."""
-    log = read_if_written(spark, out_dir, state.RECORD_OUTPUT)
-    cols = [c for c in log.columns if c not in ("ip", "revision")]
-    latest = log.groupBy("ip").agg(
-        *[F.max_by(c, "revision").alias(c) for c in cols]
-    )
     ordered = number_in_order(vocabulary.select("template").distinct(), "template", "template_id")
     size = ordered.count()
-    long = (
-        latest.select("ip", F.explode("templates").alias("template", "hits"))
-        .join(ordered, "template")
-        .select("ip", F.col("template_id").cast("int"), "hits")
+    long = _templates(out_dir).current(spark).join(ordered, "template").select(
+        "ip", F.col("template_id").cast("int"), "hits"
     )
-    dense = feat.dense_template_counts(long, size)
     empty = F.array_repeat(F.lit(0).cast("bigint"), F.lit(size))
-    out = latest.join(dense, "ip", "left").withColumn(
-        "template_counts", F.coalesce(F.col("template_counts"), empty)
-    )
-    return out.select(
-        "ip", *[F.col(c).cast("bigint" if c != "session_pace_sum" else "double") for c in
-                ("request_count", "session_seconds", "session_pace_sum", "session_count",
-                 "status_1xx", "status_2xx", "status_3xx", "status_4xx", "status_5xx",
-                 "total_bytes", "get_count", "put_count", "post_count", "delete_count")],
-        "template_counts",
-    )
+    record = _counters(out_dir).current(spark).join(session_stats(_visits(out_dir).current(spark)), "ip")
+    record = record.join(feat.dense_template_counts(long, size), "ip", "left")
+    return record.select("ip", *FEATURE_COLUMNS, F.coalesce("template_counts", empty).alias("template_counts"))

@@ -1,23 +1,20 @@
 """Reading shipped log lines as a stream and removing the shipper's copies.
 
-The shipper lands batches of rows (the ``access_lines`` schema) as files in
-a folder; each trigger reads the next files. A line's first arrival always
-passes, however late it was shipped, because time is measured from a row's
-arrival and not from its ``shipped_at``. A key is remembered for ``delay``
-after it arrived, so the state holds that much of the log and does not grow
-with all of it. A copy that arrives later than that counts as a new line;
-choose ``delay`` longer than the shipper's retries and the job's own pauses.
+The shipper lands batches of rows (the ``access_lines`` schema) as files in a folder;
+each trigger reads the next files. A line counts at its first arrival, however late it
+was shipped, and never again, however late its copy comes: the bytes of every file that
+have arrived are remembered. As lines lie side by side in their files, they join to a
+few stretches for each file, and the memory grows with the number of files and not of
+lines.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hitpath.config import LINE_KEY
-from hitpath.sources.access_log import ACCESS_LINES_SCHEMA
-
-DEFAULT_DELAY = "1 day"
+from hitpath.operators.intervals import joined, stretches
+from hitpath.sources.access_log import ACCESS_LINES_SCHEMA, dedupe_physical
+from hitpath.streaming.revisions import Revisions
 
 
 def read_shipped(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -29,14 +26,27 @@ def read_shipped(spark: SparkSession, landing_dir: str, files_per_trigger: int =
     )
 
 
-def physical_lines(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """The stream with each physical line once (see module docstring)."""
-    return (
-        stream.withColumn("arrived_at", F.current_timestamp())
-        .withWatermark("arrived_at", delay)
-        .dropDuplicatesWithinWatermark(list(LINE_KEY))
-        .drop("arrived_at")
-    )
+def seen_lines(folder: str) -> Revisions:
+    """The memory of arrived bytes that a job keeps in ``folder``."""
+    return Revisions(folder, ("server", "file"), "server string, file string, start long, end long, lines long")
+
+
+def new_lines(batch: DataFrame, seen: Revisions, batch_id: int) -> DataFrame:
+    """Rows of a micro-batch whose line has not arrived before, each line once.
+
+    ``batch`` has the position and ``size`` of every line that arrived, whether the job
+    needs it or not, and columns derived from the line alone.
+    """
+    known = seen.touched(batch, batch_id)
+    here = [batch[c] == known[c] for c in ("server", "file")]
+    inside = (batch["byte_offset"] >= known["start"]) & (batch["byte_offset"] < known["end"])
+    return dedupe_physical(batch.join(known, [*here, inside], "left_anti"))
+
+
+def remember(lines: DataFrame, seen: Revisions, batch_id: int) -> None:
+    """Add the bytes of new lines to the memory."""
+    covered = stretches(lines)
+    seen.write(joined(seen.touched(covered, batch_id).unionByName(covered), "server", "file"), batch_id)
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:

@@ -6,7 +6,7 @@ import datetime as dt
 
 from hitpath.sources.access_log import ACCESS_LINES_SCHEMA
 from hitpath.streaming import jobs
-from hitpath.streaming.shipped import read_shipped
+from hitpath.streaming.shipped import read_shipped, seen_lines
 
 
 def _line(minute: int) -> str:
@@ -19,7 +19,7 @@ def _line(minute: int) -> str:
 def _land(spark, folder: str, shipped: list[tuple[int, int]]) -> None:
     """One file for each ``(hour shipped, minute logged)``, in this order."""
     for hour, minute in shipped:
-        row = ("web1", "access.log", minute, dt.datetime(2025, 3, 1, hour), _line(minute))
+        row = ("web1", "access.log", minute * 200, dt.datetime(2025, 3, 1, hour), _line(minute))
         spark.createDataFrame([row], ACCESS_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
 
 
@@ -28,7 +28,7 @@ def test_a_line_shipped_late_is_kept_and_its_copy_is_not(spark, tmp_path):
     _land(spark, landing, [(10, 0), (12, 1), (11, 2), (11, 2)])
     jobs.start_filter_log(read_shipped(spark, landing), out, str(tmp_path / "state")).awaitTermination()
     kept = [row["byte_offset"] for row in jobs.filter_log_result(spark, out).collect()]
-    assert sorted(kept) == [0, 1, 2]
+    assert sorted(kept) == [0, 200, 400]
 
 
 def test_a_late_hit_joins_two_visits(spark, tmp_path):
@@ -57,3 +57,21 @@ def test_counts_leave_out_copies(spark, tmp_path):
     _land(spark, landing, [(10, 0), (12, 1), (11, 2), (11, 2)])
     jobs.start_url_counts(read_shipped(spark, landing), out, str(tmp_path / "state")).awaitTermination()
     assert [tuple(row) for row in jobs.url_counts_result(spark, out).collect()] == [("/product/7", 3)]
+
+
+def test_a_copy_is_dropped_after_any_pause_and_restart(spark, tmp_path):
+    landing, out, state = (str(tmp_path / name) for name in ("landing", "out", "state"))
+    first, second = _line(0), _line(1)
+    places = {first: 0, second: len(first) + 1}
+
+    def ship(day: int, *lines: str) -> None:
+        rows = [("web1", "access.log", places[line], dt.datetime(2025, 3, day), line) for line in lines]
+        spark.createDataFrame(rows, ACCESS_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        jobs.start_url_counts(read_shipped(spark, landing), out, state).awaitTermination()
+
+    ship(1, first)
+    ship(20, first, second)
+    ship(30, first, second)
+    assert [tuple(row) for row in jobs.url_counts_result(spark, out).collect()] == [("/product/7", 2)]
+    memory = seen_lines(f"{out}/seen").current(spark).collect()
+    assert [(r["start"], r["end"], r["lines"]) for r in memory] == [(0, len(first) + len(second) + 2, 2)]
