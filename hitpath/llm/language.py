@@ -12,7 +12,7 @@ spread evenly over the languages; every text is then classified where it lies.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from itertools import combinations
 from typing import NamedTuple
 
@@ -38,6 +38,8 @@ COLUMNS = 4096
 #: Labelled texts per language that the machines are fitted on, about.
 SAMPLE = 400
 UNDETERMINED = "und"
+#: Texts in a taught language hardly ever score less.
+LEAST_SCORE = 0.6
 _CHARS = 1_000_000
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], np.uint64)
 _SHIFT = np.uint64(64 - COLUMNS.bit_length() + 1)
@@ -195,11 +197,14 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
-def in_a_known_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose text is in a language that ``labelled`` teaches.
+def in_a_known_language(
+    docs: DataFrame, labelled: DataFrame, languages: Collection[str] | None = None, least_score: float = LEAST_SCORE
+) -> DataFrame:
+    """Rows of ``docs`` whose text is in one of ``languages``, by default all that ``labelled`` teaches.
 
-    Texts without letters go; all columns stay. If ``labelled`` teaches no
-    language, every text with a letter stays.
+    Texts without letters go, and so do those with a score below ``least_score``, which
+    are most likely in a language that was not taught. All columns stay. If ``labelled``
+    teaches no language, every text with a letter stays.
     """
     ship_package(docs.sparkSession)
     model = learn(labelled.where(~held_out(F.col("doc_id"))))
@@ -208,7 +213,8 @@ def in_a_known_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     def stays(text: str) -> bool:
         if not model.families:
             return letter_counts(text) is not None
-        return predict(model, text)[0] != UNDETERMINED
+        language, score = predict(model, text)
+        return language != UNDETERMINED and bool(score >= least_score) and (languages is None or language in languages)
 
     return docs.where(stays(F.col("text").cast("string")))
 

@@ -11,6 +11,8 @@ All steps are functions of one row; nothing is shuffled.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from hitpath.llm.storage import read_table
 #: Patterns of whole normalised sentences (lower case, words and numbers only,
 #: single spaces) and the identifier of each.
 SENTENCES = {
-    "mit-named": r"(?:this \w+ is )?(?:released|licensed|distributed|available) under (?:the terms of )?the mit licen[sc]e",
+    "mit-named": r"(?:this \w+ is )?(?:(?:released|licensed|distributed|available) )?under (?:the terms of )?the mit licen[sc]e",
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software.*",
     "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies.*",
     "as-is-mit": r"the software is provided as is without warranty of any kind.*",
@@ -95,6 +97,14 @@ RULES = (
     ("all-rights-reserved", ("all-rights",)),
 )
 
+# Files name a licence by its identifier, as in "SPDX-License-Identifier: MIT".
+_TAGS = {f"tag-{name}": name for name, _ in RULES if re.search(r"\d|^MIT$|^ISC$", name)}
+SENTENCES |= {
+    tag: "spdx license identifier " + re.escape(re.sub(r"[^a-z0-9.]+", " ", name.lower())) + "(?: .*)?"
+    for tag, name in _TAGS.items()
+}
+RULES += tuple((name, (tag,)) for tag, name in _TAGS.items())
+
 #: Only sentences with one of these can be known; most texts have none.
 _CUE = r"(?i)licen[sc]e|copyright|permission|redistribut|warrant|as is|in no event|public domain|rights reserved|endorse"
 #: An unknown sentence with this speaks of licensing.
@@ -106,9 +116,12 @@ def _sentences(text: Column) -> Column:
 
     A sentence ends at a full stop, question or exclamation mark or semicolon
     before white space, or at an empty line. A single line feed ends one only
-    before a capital letter or digit, so wrapped licence texts stay whole.
+    before a capital letter or digit, so wrapped licence texts stay whole. Runs of
+    marks and spaces are taken whole, so long ones are read once.
     """
-    cut = F.split(text, r"(?:[.!?;:]+[\"')]*(?=\s|\z)|\n\s*\n|\n(?=\s*[*#/]*\s*[A-Z0-9]))\s*", -1)
+    cut = F.split(
+        text, r"(?:(?<![.!?;:]|-Identifier)[.!?;:]++[\"')]*+(?=\s|\z)|\n\s*\n|\n(?=\s*+[*#/]*+\s*+[A-Z0-9]))\s*+", -1
+    )
     cued = F.filter(cut, lambda s: s.rlike(_CUE))
     return F.transform(
         cued, lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}.]+|\.(?![0-9a-z])", " "))
@@ -150,11 +163,13 @@ def recognise_licenses(docs: DataFrame) -> DataFrame:
                 F.concat(done["names"], F.array(rule["name"])).alias("names"),
             ),
         ).otherwise(done),
-        lambda done: F.array_sort(F.array_distinct(done["names"])),
+        # Licences reserve all rights but those that they grant.
+        lambda done: F.when(F.size(F.array_distinct(done["names"])) > 1, F.array_remove(done["names"], "all-rights-reserved"))
+        .otherwise(done["names"]),
     )
     return found.select("doc_id", sentences.alias("sentences")).select(
         "doc_id",
-        F.when(F.size("sentences") > 0, matched).otherwise(F.array().cast("array<string>")).alias("licenses"),
+        F.when(F.size("sentences") > 0, F.array_sort(F.array_distinct(matched))).otherwise(F.array().cast("array<string>")).alias("licenses"),
         "sentences",
         F.size(F.filter("sentences", lambda i: i == "unknown")).cast("bigint").alias("n_unknown"),
     )

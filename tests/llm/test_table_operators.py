@@ -54,6 +54,27 @@ def test_groups_equal_comparing_all_pairs(spark, monkeypatch, block):
     assert all(r.n_shingles == len(sets[i]) and r.kept == (want[i] == i) for i, r in found.items())
 
 
+def test_every_pair_of_a_large_loose_family_is_found(spark):
+    """2,400 variants of one made-up text, too different to be linked but for one near copy of each."""
+    draw = random.Random(12)
+    base = [str(draw.randrange(10**6)) for _ in range(150)]
+
+    def changed(words: list[str], times: int) -> list[str]:
+        words = list(words)
+        for at in draw.sample(range(len(words)), times):
+            words[at] = str(draw.randrange(10**6))
+        return words
+
+    rows = []
+    for pair in range(1200):
+        variant = changed(base, 12)
+        rows += [(2 * pair, " ".join(variant)), (2 * pair + 1, " ".join(changed(variant, 2)))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), width=4)
+    component = {r.doc_id: r.component_id for r in found.collect()}
+    assert all(component[2 * pair] == component[2 * pair + 1] for pair in range(1200))
+    assert len(set(component.values())) > 1000
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(map(str, range(60)))
     rows = [(1, text), (2, text), (3, "alone here"), (3, "alone here"), (None, text), (4, None), (5, None)]

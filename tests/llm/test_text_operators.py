@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -293,6 +294,36 @@ def test_official_notices_cut_inside_a_sentence(spark):
     assert [r.licenses for r in rows] == [*cases.values()]
 
 
+def test_tags_names_and_reserved_rights(spark):
+    cases = {
+        "# SPDX-License-Identifier: MIT\nimport os": ["MIT"], "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0-or-later"],
+        "This project is under the MIT license.": ["MIT"], "Copyright Example Inc. All rights reserved.": ["all-rights-reserved"],
+        "Copyright (c) 2020, Example Inc.\nAll rights reserved.\n\n" + BSD_3: ["BSD-3-Clause"],
+    }
+    rows = licenses.recognise_licenses(documents(spark, [*cases])).orderBy("doc_id").collect()
+    assert [r.licenses for r in rows] == [*cases.values()]
+
+
+@pytest.mark.parametrize("run", [" ", ".", "\n", "*"])
+def test_long_runs_are_read_once(spark, run):
+    text = "under the MIT license\n" + run * 1_000_000 + "x"
+    started = time.monotonic()
+    licenses.recognise_licenses(documents(spark, [text])).collect()
+    assert time.monotonic() - started < 30
+
+
+def test_only_stated_languages_stay(spark):
+    draw = random.Random(7)
+    letters = {"en": "thandeor", "fr": "éauoivle"}
+    write = lambda letters: " ".join("".join(draw.choices(letters, k=6)) for _ in range(30))
+    rows = [(i, write(letters[lang]), lang) for i, lang in enumerate(["en", "fr"] * 40)]
+    docs = spark.createDataFrame([*rows, (900, "7", "en")], "doc_id bigint, text string, lang string")
+    assert language.in_a_known_language(docs, docs).count() == 80
+    english = language.in_a_known_language(docs, docs, languages=["en"]).collect()
+    assert len(english) == 40 and {r.lang for r in english} == {"en"}
+    assert language.in_a_known_language(docs, docs, least_score=1.1).count() == 0
+
+
 def test_languages_of_made_up_words(spark):
     draw = random.Random(6)
     letters = {"en": "thandeor", "de": "schungei", "fr": "éauoivle", "es": "ciónadoz"}
