@@ -39,7 +39,7 @@ COLUMNS = 4096
 SAMPLE = 400
 UNDETERMINED = "und"
 #: Texts in a taught language hardly ever score less.
-LEAST_SCORE = 0.6
+LEAST_SCORE = 0.55
 _CHARS = 1_000_000
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], np.uint64)
 _SHIFT = np.uint64(64 - COLUMNS.bit_length() + 1)
