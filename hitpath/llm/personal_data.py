@@ -7,7 +7,9 @@ random field. It looks at the few places of a text that hold digits or an ``@``,
 scores every candidate segment there as a whole (how many digits in which groups,
 which separators, a valid check digit, a word such as "call" before it), and a
 dynamic programme over segments of bounded length picks boundaries and types
-together. What no pattern found and the model is sure of is added.
+together. What no pattern found and the model is sure of is added. Only segments
+whose digits could be personal data are scored, a block at a time, and only those that
+beat plain text are kept, so that long tables of numbers need little time and memory.
 
 The model is fitted once per driver on a few hundred made-up lines in which
 personal data and similar-looking dates, prices and codes are known.
@@ -17,9 +19,11 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 import random
 import re
-from collections.abc import Callable, Iterator
+from bisect import bisect
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +37,10 @@ from hitpath.runtime import ship_package
 KINDS = ("email", "ip", "card", "phone")
 #: A segment of the model has at most this many tokens.
 LONGEST = 24
+#: Digits of a segment without ``@``, and the most groups that they may stand in.
+FEWEST_DIGITS, MOST_DIGITS, MOST_GROUPS = 7, 19, 6
+#: Segments whose features are held at a time.
+BLOCK_SEGMENTS = 8192
 #: By how much a segment must beat plain text, in log odds, to be reported.
 MARGIN = 2.0
 
@@ -44,6 +52,7 @@ _DOTTED = re.compile(r"[0-9]++(?:\.[0-9]++)*+")
 _DIGITS = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _INTERNATIONAL = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NO_DIGIT = re.compile(r"[^0-9]+")
+_GROUP = re.compile(r"[0-9]+")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -108,6 +117,9 @@ _CUES = {
 }
 _LENGTHS = (7, 8, 9, 10, 11, 12, 13, 14, 15, 16, 17, 18, 19)
 _GROUPS = ("3-3-4", "1-3-3-4", "3-4", "3-3-3", "2-4-4", "4-4-4-4", "4-6-5", "4-2-2", "2-2-4", "3-1-2-6-1")
+_LENGTH_FLAGS = {n: [n == m for m in _LENGTHS] for n in range(MOST_DIGITS + 1)}
+_GROUP_FLAGS = {g: [g == h for h in _GROUPS] for g in _GROUPS}
+_NO_LENGTH, _NO_GROUPS = [False] * len(_LENGTHS), [False] * len(_GROUPS)
 
 
 class Place(NamedTuple):
@@ -148,43 +160,65 @@ def places(text: str, taken: list[Span]) -> Iterator[Place]:
         yield Place(text, [start, *(start + m.end() for m in _TOKEN.finditer(text[start:end]))])
 
 
-def segment_features(place: Place, first: int, last: int) -> list[float] | None:
+def possible_segments(place: Place) -> Iterator[tuple[int, int]]:
+    """First and last token of every segment whose characters may be personal data."""
+    text, bounds = place.text, place.bounds
+    sizes = [b - a if text[a] in "0123456789" else 0 for a, b in itertools.pairwise(bounds)]
+    for first in range(len(sizes)):
+        if not (text[bounds[first]].isalnum() or text[bounds[first]] in "+("):
+            continue
+        digits = groups = 0
+        mail = False
+        for last in range(first, min(len(sizes), first + LONGEST)):
+            digits += sizes[last]
+            groups += sizes[last] > 0
+            mail = mail or text[bounds[last]] == "@"
+            fits = FEWEST_DIGITS <= digits <= MOST_DIGITS and groups <= MOST_GROUPS
+            if (mail or fits) and text[bounds[last + 1] - 1].isalnum():
+                yield first, last + 1
+
+
+def cues_before(text: str, start: int) -> list[bool]:
+    """Which kinds of words stand right before a segment."""
+    before = text[max(0, start - 24) : start]
+    return [cue.search(before) is not None for cue in _CUES.values()]
+
+
+def segment_features(place: Place, first: int, last: int, cues: list[bool]) -> list[float]:
     """What the model knows of the tokens ``first`` to ``last`` as one segment."""
     text, (start, end) = place.text, (place.bounds[first], place.bounds[last])
     span = text[start:end]
-    groups = re.findall(r"[0-9]+", span)
+    groups = _GROUP.findall(span)
     digits = "".join(groups)
     mail = "@" in span
-    if not (mail or 7 <= len(digits) <= 19) or not span[-1].isalnum() or not (span[0].isalnum() or span[0] in "+("):
-        return None
-    shape = "-".join(str(len(g)) for g in groups)
-    before = text[max(0, start - 24) : start]
-    apart = set(_NO_DIGIT.sub(lambda m: m[0], span)) - set("0123456789")
+    shape = "-".join([str(len(g)) for g in groups])
     local, _, domain = span.partition("@")
     octets = len(groups) == 4 and all(map(_is_octet, groups)) and re.sub(r"[0-9\x20]", "", span) == "..."
-    return [float(x) for x in (
+    long = not mail and 16 <= len(digits) <= 19
+    valid = long and passes_luhn(digits)
+    return [
         1,
         mail and bool(local.strip()) and "." in domain and domain.rstrip()[-1].isalpha(),
         mail and " " in domain.strip().replace(" .", ".").replace(". ", "."),
         octets,
-        not mail and not octets and "." in apart,
-        not mail and 16 <= len(digits) <= 19 and passes_luhn(digits),
-        not mail and 16 <= len(digits) <= 19 and not passes_luhn(digits),
+        not mail and not octets and "." in span,
+        valid,
+        long and not valid,
         "(" in span and re.match(r"\+?[0-9 ]*\([0-9]+\)", span) is not None,
-        bool(apart & set(",/:")),
+        "," in span or "/" in span or ":" in span,
         len(groups) == 1,
         span.startswith(("0", "+")),
         len(digits) == 8 and re.search(r"(?:19|20)[0-9]{2}", span) is not None,
-        *(not mail and len(digits) == n for n in _LENGTHS),
-        *(not mail and shape == g for g in _GROUPS),
-        *(cue.search(before) is not None for cue in _CUES.values()),
+        *(_NO_LENGTH if mail else _LENGTH_FLAGS[len(digits)]),
+        *(_NO_GROUPS if mail else _GROUP_FLAGS.get(shape, _NO_GROUPS)),
+        *cues,
         start == place.bounds[0],
         end == place.bounds[-1],
-    )]
+    ]
 
 
 class Candidates(NamedTuple):
-    """All segments of a place that may be personal data."""
+    """Segments of a place that may be personal data, by last token."""
 
     tokens: int
     first: list[int]
@@ -192,18 +226,33 @@ class Candidates(NamedTuple):
     features: np.ndarray
 
 
-def candidates(place: Place) -> Candidates | None:
-    tokens = len(place.bounds) - 1
-    found = [
-        (i, j, features)
-        for i in range(tokens)
-        for j in range(i + 1, min(tokens, i + LONGEST) + 1)
-        if (features := segment_features(place, i, j)) is not None
-    ]
+def _scored(place: Place) -> Iterator[tuple[int, int, list[float]]]:
+    for first, segments in itertools.groupby(possible_segments(place), lambda segment: segment[0]):
+        cues = cues_before(place.text, place.bounds[first])
+        for _, last in segments:
+            yield first, last, segment_features(place, first, last, cues)
+
+
+def _in_order(place: Place, found: Iterable[tuple[int, int, list[float]]]) -> Candidates | None:
+    found = sorted(found, key=lambda segment: segment[1])
     if not found:
         return None
-    found.sort(key=lambda f: f[1])
-    return Candidates(tokens, [f[0] for f in found], [f[1] for f in found], np.array([f[2] for f in found]))
+    first, last, features = zip(*found, strict=True)
+    return Candidates(len(place.bounds) - 1, list(first), list(last), np.array(features, float))
+
+
+def candidates(place: Place) -> Candidates | None:
+    """All segments of a place that may be personal data."""
+    return _in_order(place, _scored(place))
+
+
+def promising(place: Place, weights: np.ndarray, margin: float = MARGIN) -> Candidates | None:
+    """The candidates that beat plain text; no others can be part of the best segmentation."""
+    kept: list[tuple[int, int, list[float]]] = []
+    for block in itertools.batched(_scored(place), BLOCK_SEGMENTS):
+        good = (np.array([features for _, _, features in block], float) @ weights).max(axis=1) > margin
+        kept += itertools.compress(block, good.tolist())
+    return _in_order(place, kept)
 
 
 def best_segments(found: Candidates, weights: np.ndarray, margin: float = MARGIN) -> list[Span]:
@@ -321,14 +370,15 @@ def default_weights() -> np.ndarray:
 
 def model_spans(text: str, taken: list[Span], weights: np.ndarray) -> list[Span]:
     """What the segment model adds to the spans that patterns have ``taken``."""
-    added: list[Span] = []
+    added: list[tuple[int, int, int]] = []  # start, end and kind, by start
     for place in places(text, taken):
-        if (found := candidates(place)) is not None:
+        if (found := promising(place, weights)) is not None:
             for kind, first, last in best_segments(found, weights):
                 start, end = place.bounds[first], place.bounds[last]
-                if all(end <= s or e <= start for _, s, e in added):
-                    added.append((kind, start, end))
-    return added
+                at = bisect(added, (start,))
+                if (at == 0 or added[at - 1][1] <= start) and (at == len(added) or end <= added[at][0]):
+                    added.insert(at, (start, end, kind))
+    return [(kind, start, end) for start, end, kind in added]
 
 
 def _joined(spans: list[Span]) -> str:
