@@ -6,7 +6,10 @@ and windows of texts join windows of benchmark items by hash. The values behind
 the placeholders are then compared along each alignment of a text and an item: a
 copied window has the same values, a question with new parameters replaces each value
 by one other value throughout, and anything else only shares a sentence frame by chance.
+An ordinary text can share one frame of an item with other values, too, so a question
+with new parameters must hold at least half the item; of a copy, one window is enough.
 Windows of mostly numbers and names have no frame to go by; only exact copies count there.
+Items too short for a window, or of numbers alone, are found where they fill a whole line.
 
 Texts are hashed where they lie. Before the join, a bit map of fixed size, built from
 the benchmark's windows, removes almost every window that cannot join.
@@ -14,6 +17,7 @@ the benchmark's windows, removes almost every window that cannot join.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -28,8 +32,10 @@ from hitpath.llm.storage import read_table, saved, ship_package
 
 #: Words in a window; a shorter item is one window of all its words.
 WIDTH = 10
-#: Items with fewer words are too short to be told from ordinary text.
+#: Items with fewer words are too short to be told from ordinary text inside a line.
 SHORTEST = 5
+#: Least share of an item's windows in a text that has no window with the item's own values.
+LEAST_COVERAGE = 0.5
 _MAP_BITS = 23
 
 #: Words that are units when they follow a number.
@@ -145,6 +151,51 @@ def windows(found: Canonical, width: int, wanted: np.ndarray | None = None) -> I
         yield int(hashes[at].view(np.int64)), at, values
 
 
+def whole_lines(found: Canonical, sizes: list[int], wanted: np.ndarray | None = None) -> Iterator[tuple[int, int, int]]:
+    """Size, hash and position of each line of so many words, and of the whole text.
+
+    Letter case, spacing and marks at the end don't count, all other characters do.
+    """
+    if not sizes or not len(found.starts):
+        return
+    line = np.cumsum(np.frombuffer(found.data, np.uint8) == 10)[found.starts]
+    first = np.flatnonzero(np.diff(line, prepend=-1))
+    counts = np.diff(np.append(first, len(line)))
+    good = np.isin(counts, sizes)
+    spans = []
+    for at, size in zip(first[good].tolist(), counts[good].tolist(), strict=True):
+        low, high = found.data.rfind(b"\n", 0, found.starts[at]) + 1, found.data.find(b"\n", found.starts[at])
+        spans.append((size, at, found.data[low : high if high >= 0 else None]))
+    if len(first) > 1 and len(line) in sizes:
+        spans.append((len(line), 0, found.data))
+    for size, at, span in spans:
+        plain = b" ".join(span.lower().split()).rstrip(b" .?!:;")
+        code = int.from_bytes(hashlib.blake2b(plain, digest_size=8).digest(), "big")
+        if wanted is None or wanted[code >> (64 - _MAP_BITS)]:
+            yield size, code - (code >> 63 << 64), at
+
+
+def _item_windows(found: Canonical, width: int) -> Iterator[tuple[int, int, int, list[str]]]:
+    """Width and windows of an item; one that has none is a whole line, with its size below zero as width."""
+    size, some = len(found.hashes), False
+    for row in windows(found, min(width, size)) if size >= SHORTEST else ():
+        some = True
+        yield min(width, size), *row
+    if not some and size > 1:
+        *_, (_, code, at) = whole_lines(found, [size])
+        yield -size, code, at, []
+
+
+def _text_windows(found: Canonical, widths: list[int], wanted: np.ndarray) -> Iterator[tuple[int, int, int, list[str]]]:
+    """The same of a text, for all ``widths`` that items have."""
+    for width in widths:
+        if width > 0:
+            for row in windows(found, width, wanted):
+                yield width, *row
+    for size, code, at in whole_lines(found, [-width for width in widths if width < 0], wanted):
+        yield -size, code, at, []
+
+
 def _windows_of(texts: DataFrame, widths: list[int] | None, width: int, wanted: np.ndarray | None) -> DataFrame:
     """``id, hash, at, slots`` (and ``words``, the text's length) of every window."""
 
@@ -153,17 +204,16 @@ def _windows_of(texts: DataFrame, widths: list[int] | None, width: int, wanted:
             rows = []
             for key, text in zip(*batch.columns, strict=True):
                 found = canonical_words(text.as_py())
-                size = len(found.hashes)
-                mine = widths if widths is not None else [min(width, size)] * (size >= SHORTEST)
-                rows += [(key.as_py(), w, size, *row) for w in mine for row in windows(found, w, wanted)]
+                mine = _item_windows(found, width) if widths is None else _text_windows(found, widths, wanted)
+                rows += [(key.as_py(), len(found.hashes), *row) for row in mine]
             columns = list(zip(*rows, strict=True)) or [[]] * 6
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.string())]
+            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.string())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                names=["id", "width", "words", "hash", "at", "slots"],
+                names=["id", "words", "width", "hash", "at", "slots"],
             )
 
-    schema = "id bigint, width int, words bigint, hash bigint, at bigint, slots array<string>"
+    schema = "id bigint, words bigint, width int, hash bigint, at bigint, slots array<string>"
     return texts.mapInArrow(cut, schema)
 
 
@@ -186,9 +236,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH
     and ``text``. Returns one row for each document and item: ``doc_id``,
     ``item_id``, ``n_windows`` of the item found, ``coverage`` (their share of all
     its windows) and ``reparameterised`` (no alignment has all the same values).
+    A find without any of the item's own values counts from ``LEAST_COVERAGE`` on.
     Null, empty and clean texts give no rows, nor do rows without an id; repeated
     rows count once. Items with fewer than five words, or of numbers and units alone,
-    are not looked for.
+    count where they fill a line or the whole text; those of one word are not looked for.
     """
     ship_package(docs.sparkSession)
     items = benchmark.where("item_id IS NOT NULL").select(
@@ -203,7 +254,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH
     met = seen.select(F.col("id").alias("doc_id"), "hash", F.col("at").alias("doc_at"), F.col("slots").alias("doc_slots")).join(
         known.select(
             F.col("id").alias("item_id"), "hash", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"),
-            (F.col("words") - F.col("width") + 1).alias("item_windows"),
+            F.when(F.col("width") < 0, 1).otherwise(F.col("words") - F.col("width") + 1).alias("item_windows"),
         ),
         "hash",
     )
@@ -228,16 +279,17 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH
         .withColumn("found", F.filter("met", lambda window: same(window) | replaced(window))["item_at"])
         .where(F.size("found") > 0)
         .withColumn("changed", F.exists("pairs", lambda p: p["was"] != p["is"]))
+        .withColumn("copied", F.exists("met", same))
         .groupBy("doc_id", "item_id")
         .agg(
             F.size(F.array_distinct(F.flatten(F.collect_list("found")))).cast("bigint").alias("n_windows"),
             F.max("item_windows").alias("item_windows"),
             F.min("changed").alias("reparameterised"),
+            F.max("copied").alias("copied"),
         )
-        .select(
-            "doc_id", "item_id", "n_windows",
-            (F.col("n_windows") / F.col("item_windows")).alias("coverage"), "reparameterised",
-        )
+        .withColumn("coverage", F.col("n_windows") / F.col("item_windows"))
+        .where(F.col("copied") | (F.col("coverage") >= LEAST_COVERAGE))
+        .select("doc_id", "item_id", "n_windows", "coverage", "reparameterised")
     )
 
 

@@ -8,6 +8,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -183,6 +184,34 @@ def test_best_segments_equal_all_segmentations():
             assert sum(score[i, j] for _, i, j in chosen) == pytest.approx(best(0))
 
 
+def test_promising_segments_give_the_same_choice():
+    weights = personal_data.default_weights()
+    for text, _ in personal_data.example_lines(200, seed=11):
+        for place in personal_data.places(text, []):
+            every, good = personal_data.candidates(place), personal_data.promising(place, weights)
+            assert (personal_data.best_segments(every, weights) if every else []) == (
+                personal_data.best_segments(good, weights) if good else []
+            )
+
+
+@pytest.mark.parametrize("join", [", ", " "])
+def test_a_long_table_of_numbers_needs_little_time_and_memory(join):
+    weights = personal_data.default_weights()
+    draw = random.Random(1)
+    numbers = join.join(str(draw.randrange(10, 99_999)) for _ in range(150_000))
+    text = f"{numbers} , call (555) 010-4477"  # made up
+    began = time.process_time()
+    found = personal_data.model_spans(text, personal_data.pattern_spans(text), weights)
+    assert time.process_time() - began < 40
+    assert found[-1] == (3, len(text) - 14, len(text))
+
+    tracemalloc.start()
+    personal_data.model_spans(text[:200_000], [], weights)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40_000_000
+
+
 def test_personal_data_of_odd_rows(spark):
     texts = [None, "", "a" * 300_000 + "@", "1" * 200_000, "jo@example.org and (555) 010-4477"]
     rows = personal_data.find_personal_data(documents(spark, texts)).orderBy("doc_id").collect()
@@ -402,6 +431,41 @@ def test_exact_copies_of_items_full_of_numbers_are_found(spark):
     assert not any(r.reparameterised for r in found)
 
 
+def test_a_shared_frame_with_other_values_is_no_find(spark):
+    item = (
+        "In 2010 the population of Springfield was 12,000 and in 2020 it was 15,000. "
+        "By what percentage did it grow?"
+    )
+    other = item.replace("2010", "1990").replace("2020", "2000").replace("12,000", "800").replace("15,000", "950")
+    texts = [
+        "In 1950 the population of Bergen was 9,100 and in 1960 it was 9,900. The harbour was rebuilt later.",
+        f"Asked before: {other.replace('Springfield', 'Bergen')} Nobody knew.",
+        "As noted, in 2010 the population of Springfield was 12,000 and in 2020 it was 15,000.",
+    ]
+    benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    found = contamination.find_contamination(documents(spark, texts), benchmark).collect()
+    assert {r.doc_id: r.reparameterised for r in found} == {1: True, 2: False}
+
+
+def test_short_items_and_those_of_numbers_are_found_as_whole_lines(spark):
+    items = ["What is 2+2?", "12 / 4 = ", "3 5 7 11 13 17 19 23 29 31 37 41", "two\nlines", "Yes", "", None]
+    texts = [
+        "Easy ones:\n what is  2+2\nNext", "12 / 4 =", "12 - 4 =", "1\n3 5 7 11 13 17 19 23 29 31 37 41\n", "Two\nlines",
+        "two\nlines more", "Yes", "I know what is 2+2? Do you?", "2 3 5 7 11 13 17 19 23 29 31 37 41", "", None,
+    ]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = contamination.find_contamination(documents(spark, texts), benchmark).collect()
+    plain = lambda text: " ".join((text or "").lower().split()).rstrip(" .?!:;")
+    want = {
+        (i, j)
+        for i, text in enumerate(texts)
+        for j, item in enumerate(items)
+        if len(plain(item).split()) > 1 and plain(item) in map(plain, [text, *(text or "").split("\n")])
+    }
+    assert {(r.doc_id, r.item_id) for r in found} == want == {(0, 0), (1, 1), (3, 2), (4, 3)}
+    assert all(r.coverage == 1 and not r.reparameterised for r in found)
+
+
 def test_word_hashes_do_not_depend_on_where_a_word_stands(monkeypatch):
     text = "Aa b\tccé  aa\n" * 50
     whole = words.word_hashes(text)
