@@ -17,6 +17,7 @@ All steps are DataFrame functions.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -83,15 +84,22 @@ def layout_fingerprint(paths: tuple[str, ...]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
 
 
-def record_fingerprint(record: str) -> Column:
+def used_fields(layouts: tuple[Layout, ...]) -> list[str]:
+    """Names of the outermost fields that any of the layouts reads."""
+    return sorted({re.split(r"\[|\.", path)[0] for layout in layouts for path in layout.paths})
+
+
+def record_fingerprint(record: str, fields: list[str]) -> Column:
     """Fingerprint of a JSON record column: SHA-256 of its sorted nested field paths.
 
     Lists contribute the fields of all their objects as ``name[].field``, objects
-    theirs as ``name.field``. Null if the record is no JSON object.
+    theirs as ``name.field``. Only the outermost ``fields`` count, so that an id or a
+    source beside them makes no new layout. Null if the record is no JSON object.
     """
+    names = ", ".join(f"'{name}'" for name in fields)
     return F.expr(
         f"""sha2(array_join(array_sort(array_distinct(flatten(transform(
-            map_entries(from_json({record}, 'map<string, string>')), f -> CASE
+            filter(map_entries(from_json({record}, 'map<string, string>')), f -> f.key IN ({names})), f -> CASE
                 WHEN f.value LIKE '[{{%' THEN transform(
                     array_distinct(flatten(transform(from_json(f.value, 'array<string>'),
                         e -> coalesce(json_object_keys(e), array())))),
@@ -108,7 +116,7 @@ def canonical_turns(records: DataFrame, record: str = "record", layouts: tuple[L
     A record whose fingerprint matches no layout keeps its row with null turns, so
     it can be counted and mapped later. Null roles and texts become empty.
     """
-    marked = records.withColumn("_layout", record_fingerprint(record))
+    marked = records.withColumn("_layout", record_fingerprint(record, used_fields(layouts)))
     turns = F.lit(None).cast(TURNS)
     for layout in layouts:
         parsed = layout.turns(F.from_json(record, layout.schema)).cast(TURNS)

@@ -243,6 +243,16 @@ def test_record_layouts_give_the_same_turns(spark):
     assert turns[6:] == [None, None, None]
 
 
+def test_other_fields_beside_the_turns_make_no_new_layout(spark):
+    # Made-up chat records.
+    said = '"conversations": [{"from": "human", "value": "hi"}, {"from": "gpt", "value": "yes"}]'
+    records = [f'{{"id": "a1", {said}, "meta": {{"from": [1]}}}}', f'{{{said}, "prompt": "two layouts at once"}}', '{"id": 1}']
+    rows = spark.createDataFrame(list(enumerate(records)), "id int, record string")
+    found = [r.turns for r in chat_format.canonical_turns(rows).orderBy("id").collect()]
+    assert [(t.role, t.text) for t in found[0]] == [("user", "hi"), ("assistant", "yes")]
+    assert found[1:] == [None, None]
+
+
 def test_formatted_conversations_read_back(spark):
     rows = [  # made-up turns
         (1, 1, "assistant", "b </s>"), (1, 0, "user", "a\n"), (2, 0, None, None), (3, None, "to ol\n", "<|im_end|>\n"),
