@@ -18,6 +18,7 @@ from hitpath.operators import features, scaling, sessions
 from hitpath.plans import sql_parts as _q
 from hitpath.plans.tables import (
     current_vocabulary,
+    hit_times,
     kept_records,
     known_vocabulary,
     templated_kept,
@@ -47,7 +48,7 @@ def project_hits_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sessionize(spark: SparkSession, tables_dir: str, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Visits of each client's hits by the corrected rule."""
-    return sessions.sessionize(project_hits(spark, tables_dir), gap).select(
+    return sessions.sessionize(hit_times(spark, tables_dir), gap).select(
         "ip",
         F.col("session_id").cast("bigint"),
         "start_epoch",
@@ -58,8 +59,7 @@ def sessionize(spark: SparkSession, tables_dir: str, gap: int = SESSION_GAP_SECO
 
 def sessionize_compat(spark: SparkSession, tables_dir: str, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Visits by the legacy rule, discarded hits left out, with ``open``."""
-    hits = project_hits_compat(spark, tables_dir).select("ip", "epoch")
-    return sessions.sessionize_compat(hits, gap)
+    return sessions.sessionize_compat(hit_times(spark, tables_dir, compat_time=True), gap)
 
 
 def client_session_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

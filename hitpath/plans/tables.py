@@ -94,16 +94,24 @@ def kept_records(
     tables_dir: str,
     wanted: Iterable[str] = DEFAULT_WANTED_WORDS,
     unwanted: Iterable[str] = DEFAULT_UNWANTED_WORDS,
+    fields: Iterable[str] = HIT_FIELDS,
 ) -> DataFrame:
-    """Parsed records (position and ``HIT_FIELDS``) of the lines the filter stage keeps.
+    """Parsed records (position and ``fields``) of the lines the filter stage keeps.
 
     The filter runs on the raw lines first, so only kept lines are parsed.
     """
     lines = access_lines(spark, tables_dir).select(*KEY, "line")
-    kept = parse_access_log(filter_log(lines, wanted, unwanted)).select(*KEY, *HIT_FIELDS)
+    kept = parse_access_log(filter_log(lines, wanted, unwanted)).select(*KEY, *fields)
     return dedupe_physical(kept)
 
 
+def hit_times(spark: SparkSession, tables_dir: str, compat_time: bool = False) -> DataFrame:
+    """``ip, epoch`` of every kept record with a valid time: all that visits depend on."""
+    kept = kept_records(spark, tables_dir, fields=("ip", "time_local"))
+    timed = with_epoch(kept, compat=compat_time).where(F.col("epoch").isNotNull())
+    return timed.select("ip", F.col("epoch").cast("bigint").alias("epoch"))
+
+
 def known_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The earlier run's vocabulary as ``template, template_id``."""
     return parse_vocabulary_lines(known_template_lines(spark, tables_dir))
