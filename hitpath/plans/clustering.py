@@ -85,8 +85,7 @@ def kmeans_cluster_clients(
 ) -> DataFrame:
     """k-means groups of the scaled exported vectors; writes the cluster file."""
     out = new_run_dir(spark, out_dir, "kmeans_cluster_clients")
-    scaled = write_parquet(scaled_feature_vectors(spark, tables_dir), os.path.join(out, "scaled"))
-    return write_members(kmeans_clusters(scaled, k, max_iter, seed), out)
+    return write_members(kmeans_clusters(scaled_feature_vectors(spark, tables_dir, out), k, max_iter, seed), out)
 
 
 def kmeans_cluster_clients_compat(

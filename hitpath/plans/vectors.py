@@ -42,9 +42,15 @@ def feature_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scaling.feature_stats(valid_feature_vectors(spark, tables_dir))
 
 
-def scaled_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    vec = valid_feature_vectors(spark, tables_dir)
-    return scaling.normalize_vectors(vec, scaling.feature_stats(vec))
+def scaled_feature_vectors(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Scaled valid vectors, written to ``scaled/``.
+
+    Statistics, scaling, ranking and clustering each read the vectors again, so
+    the lines are parsed once and the numbers written.
+    """
+    out = new_run_dir(spark, out_dir, "scaled_feature_vectors")
+    vec = write_parquet(valid_feature_vectors(spark, tables_dir), os.path.join(out, "valid"))
+    return write_parquet(scaling.normalize_vectors(vec, scaling.feature_stats(vec)), os.path.join(out, "scaled"))
 
 
 def write_scaling(vectors: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
