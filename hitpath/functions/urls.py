@@ -50,7 +50,7 @@ def url_template(url: Column) -> Column:
 
 def url_tail(url: Column, chars: int = EXTENSION_TAIL_CHARS) -> Column:
     """The last ``chars`` characters of the URL, or all of it if shorter."""
-    return F.right(url, F.lit(chars))
+    return F.substring(url, -chars, chars)
 
 
 def tail_has_extension(tail: Column) -> Column:

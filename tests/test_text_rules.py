@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hitpath.functions.logtime import epoch_utc, epoch_wall
+from hitpath.functions.grammar import LINE_PATTERN
 from hitpath.functions.urls import tail_extension, tail_has_extension, url_tail, url_template
 from hitpath.operators.parsing import parse_access_log
+from hitpath.operators.reports import url_extensions
 
 BASE = '10.0.0.1 - - [22/Jan/2019:03:56:14 +0330] "GET /product/7 HTTP/1.1" 200 512 "-" "UA"'
 
@@ -157,3 +159,20 @@ def test_extension(spark, url, ext):
         assert not r["has"]
     else:
         assert r["has"] and r["e"] == ext
+
+
+def test_an_extension_filter_matches_the_line_pattern_three_times_at_most(spark, tmp_path, capsys):
+    # Made-up log lines: an address with a line feed, and an agent with a control character.
+    lines = [
+        '10.0.0.1\n10.0.0.2 - - [01/Mar/2025:10:00:00 +0000] "GET /a.PNG HTTP/1.1" 200 1 "-" "x\x1fy"',
+        '10.0.0.1 - - [01/Mar/2025:10:00:00 +0000] "GET /a.PNG" 200 1 "-" "x"',
+    ]
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    df.write.parquet(str(tmp_path / "lines"))
+    records = parse_access_log(spark.read.parquet(str(tmp_path / "lines")))
+    found = url_extensions(records.select("ip", "url", "user_agent"))
+    assert [tuple(row) for row in found.collect()] == [("10.0.0.1\n10.0.0.2", "x\x1fy", "/a.PNG", "PNG")]
+    capsys.readouterr()
+    url_extensions(records.select("url")).explain()
+    plan = capsys.readouterr().out
+    assert plan.split("FileScan")[0].count(LINE_PATTERN) <= 3
