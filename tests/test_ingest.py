@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from table_checks import assert_same_rows, rows_of_spark, tables
 from hitpath.plans import ingest, logs
+from hitpath.plans.tables import access_lines
 
 
 def test_ingest_matches_parsed_lines(spark):
@@ -35,3 +38,10 @@ def test_restart_gives_each_line_once(spark):
     assert_same_rows(
         rows_of_spark(restarted.quarantined()), rows_of_spark(logs.unparsed_lines(spark, d))
     )
+
+
+def test_the_lines_of_one_run_are_spread_however_many_files_there_are(spark, tmp_path, capsys):
+    rows = spark.read.parquet(os.path.join(tables("odd"), "access_lines.parquet"))
+    rows.repartition(32).write.parquet(str(tmp_path / "access_lines.parquet"))
+    access_lines(spark, str(tmp_path), where=F.col("shipped_at") > F.lit("2025-03-10")).explain()
+    assert "hashpartitioning(server" in capsys.readouterr().out
