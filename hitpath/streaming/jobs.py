@@ -30,9 +30,9 @@ from pyspark.sql.streaming import StreamingQuery
 from hitpath.config import FEATURE_COLUMNS, LINE_KEY, SESSION_GAP_SECONDS
 from hitpath.functions.grammar import matches_grammar, request_field, request_parts
 from hitpath.operators import features as feat
-from hitpath.operators.filters import kept_by_filter_stage, record_is_kept
+from hitpath.operators.filters import kept_by_filter_stage
 from hitpath.operators.intervals import bytes_of
-from hitpath.operators.parsing import parse_access_log, with_epoch, with_numeric_status_bytes
+from hitpath.operators.parsing import parse_access_log, with_epoch, with_log_fields, with_numeric_status_bytes
 from hitpath.operators.ranking import number_in_order
 from hitpath.operators.vocabulary import with_template
 from hitpath.operators.sessions import hits_per_second, merge_visits, session_stats
@@ -154,12 +154,11 @@ def unique_ips_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def _hits(lines: DataFrame) -> DataFrame:
     """Position and size of every line, and the typed hit of those that the filter stage keeps."""
-    rest = lines.where(~kept_by_filter_stage(F.col("line"))).select(*KEY, "size")
-    rec = with_epoch(parse_access_log(lines.where(kept_by_filter_stage(F.col("line"))).select(*KEY, "size", "line")))
-    hits = with_numeric_status_bytes(with_template(rec)).select(
+    kept = F.when(kept_by_filter_stage(F.col("line")), F.col("line"))
+    rec = with_epoch(with_log_fields(lines.select(*KEY, "size", kept.alias("line"))))
+    return with_numeric_status_bytes(with_template(rec)).select(
         *KEY, "size", "ip", F.col("epoch").cast("long"), "verb", "template", "status", "bytes"
     )
-    return hits.unionByName(rest, allowMissingColumns=True)
 
 
 # Visits -------------------------------------------------------------------
@@ -228,7 +227,7 @@ def start_vocabulary(
 ) -> StreamingQuery:
     """Grow the template vocabulary of the kept lines with stable ids."""
     use_rocksdb_state(stream.sparkSession)
-    rec = parse_access_log(stream.select("line")).where(record_is_kept())
+    rec = with_log_fields(stream.select("line").where(kept_by_filter_stage(F.col("line"))))
     templates = with_template(rec.select("url")).select("template").dropDuplicates(["template"])
     return _start(templates, checkpoint_dir, trigger, foreach_batch=_vocabulary_writer(out_dir))
 

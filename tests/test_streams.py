@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from hitpath.sources.access_log import ACCESS_LINES_SCHEMA
 from hitpath.streaming import jobs
 from hitpath.streaming.shipped import read_shipped, seen_lines
@@ -75,3 +77,18 @@ def test_a_copy_is_dropped_after_any_pause_and_restart(spark, tmp_path):
     assert [tuple(row) for row in jobs.url_counts_result(spark, out).collect()] == [("/product/7", 2)]
     memory = seen_lines(f"{out}/seen").current(spark).collect()
     assert [(r["start"], r["end"], r["lines"]) for r in memory] == [(0, len(first) + len(second) + 2, 2)]
+
+
+def test_hits_are_found_in_one_pass_over_a_batch(spark, tmp_path, capsys):
+    other = _line(1).replace("/product/7", "/basket")
+    rows = [("web1", "access.log", i * 200, dt.datetime(2025, 3, 1), line) for i, line in enumerate((_line(0), other))]
+    spark.createDataFrame(rows, ACCESS_LINES_SCHEMA).write.parquet(str(tmp_path / "lines"))
+    lines = spark.read.parquet(str(tmp_path / "lines")).withColumn("size", F.lit(200))
+    hits = jobs._hits(lines)
+    assert [(h["byte_offset"], h["ip"], h["epoch"] is None) for h in hits.orderBy("byte_offset").collect()] == [
+        (0, "10.0.0.1", False),
+        (200, None, True),
+    ]
+    capsys.readouterr()
+    hits.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
