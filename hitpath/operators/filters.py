@@ -57,6 +57,21 @@ def filter_unwanted_words(records: DataFrame, words: Iterable[str] = DEFAULT_UNW
     return records.where(~request_mentions(F.col("request"), words))
 
 
+def may_be_kept(line: Column, wanted: Iterable[str] = DEFAULT_WANTED_WORDS) -> Column:
+    """Cheap test that every line kept by the filter stage passes, without the grammar.
+
+    The request is a part of the line, so a wanted word in it is in the line too. Lower
+    case can depend on the letters around it outside ASCII, so such words are not tested.
+    """
+    wanted = list(wanted)
+    if not all(w.isascii() for w in wanted):
+        return is_human(line)
+    found = F.lit(False)
+    for word in wanted:
+        found = found | F.lower(line).contains(word)
+    return is_human(line) & found
+
+
 def kept_by_filter_stage(
     line: Column,
     wanted: Iterable[str] = DEFAULT_WANTED_WORDS,

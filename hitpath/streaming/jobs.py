@@ -30,9 +30,14 @@ from pyspark.sql.streaming import StreamingQuery
 from hitpath.config import FEATURE_COLUMNS, LINE_KEY, SESSION_GAP_SECONDS
 from hitpath.functions.grammar import matches_grammar, request_field, request_parts
 from hitpath.operators import features as feat
-from hitpath.operators.filters import kept_by_filter_stage
+from hitpath.operators.filters import kept_by_filter_stage, may_be_kept, record_is_kept
 from hitpath.operators.intervals import bytes_of
-from hitpath.operators.parsing import parse_access_log, with_epoch, with_log_fields, with_numeric_status_bytes
+from hitpath.operators.parsing import (
+    parse_access_log,
+    with_epoch,
+    with_fields_where_parsed,
+    with_numeric_status_bytes,
+)
 from hitpath.operators.ranking import number_in_order
 from hitpath.operators.vocabulary import with_template
 from hitpath.operators.sessions import hits_per_second, merge_visits, session_stats
@@ -149,13 +154,22 @@ def unique_ips_result(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_if_written(spark, out_dir, "ip string")
 
 
-# Hits shared by visits and behaviour ---------------------------------------
+# Hits shared by visits, behaviour and vocabulary -----------------------------
+
+
+def _kept_fields(lines: DataFrame, *fields: str) -> DataFrame:
+    """``fields`` of the lines that the filter stage keeps, null in others, beside the other columns."""
+    line = F.col("line")
+    others = [c for c in lines.columns if c != "line"]
+    rec = with_fields_where_parsed(lines.select(*others, F.when(may_be_kept(line), line).alias("line")))
+    rec = rec.withColumn("_kept", record_is_kept())
+    return rec.select(*others, *[F.when(F.col("_kept"), F.col(name)).alias(name) for name in fields])
 
 
 def _hits(lines: DataFrame) -> DataFrame:
     """Position and size of every line, and the typed hit of those that the filter stage keeps."""
-    kept = F.when(kept_by_filter_stage(F.col("line")), F.col("line"))
-    rec = with_epoch(with_log_fields(lines.select(*KEY, "size", kept.alias("line"))))
+    fields = ("ip", "time_local", "verb", "url", "status", "bytes")
+    rec = with_epoch(_kept_fields(lines.select(*KEY, "size", "line"), *fields))
     return with_numeric_status_bytes(with_template(rec)).select(
         *KEY, "size", "ip", F.col("epoch").cast("long"), "verb", "template", "status", "bytes"
     )
@@ -213,11 +227,16 @@ def _vocabulary_writer(out_dir: str):
         earlier = read_if_written(spark, out_dir, "template string, template_id int, batch long")
         earlier = earlier.where(F.col("batch") < batch_id)
         base = earlier.agg(F.coalesce(F.max("template_id") + 1, F.lit(0)).alias("b")).first()["b"]
-        new = batch.select("template").distinct().join(earlier.select("template"), "template", "left_anti")
-        numbered = number_in_order(new, "template", "_rank").select(
-            "template", (F.lit(base) + F.col("_rank")).cast("int").alias("template_id")
-        )
-        numbered.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
+        # A filter on the template itself would move into the stream and parse every line twice.
+        found = batch.groupBy("template").agg(F.count("template").alias("_n")).where("_n > 0").select("template")
+        new = found.join(earlier.select("template"), "template", "left_anti").persist()
+        try:
+            numbered = number_in_order(new, "template", "_rank").select(
+                "template", (F.lit(base) + F.col("_rank")).cast("int").alias("template_id")
+            )
+            numbered.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
+        finally:
+            new.unpersist()
 
     return write
 
@@ -225,11 +244,15 @@ def _vocabulary_writer(out_dir: str):
 def start_vocabulary(
     stream: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Grow the template vocabulary of the kept lines with stable ids."""
-    use_rocksdb_state(stream.sparkSession)
-    rec = with_log_fields(stream.select("line").where(kept_by_filter_stage(F.col("line"))))
-    templates = with_template(rec.select("url")).select("template").dropDuplicates(["template"])
-    return _start(templates, checkpoint_dir, trigger, foreach_batch=_vocabulary_writer(out_dir))
+    """Grow the template vocabulary of the kept lines with stable ids.
+
+    ``stream`` holds shipped lines, or the ``template`` of lines that another job has parsed
+    (see :func:`found_templates`). The vocabulary written so far tells which templates are
+    new, so no other state is kept.
+    """
+    if "template" not in stream.columns:
+        stream = with_template(_kept_fields(stream.select("line"), "url"))
+    return _start(stream.select("template"), checkpoint_dir, trigger, foreach_batch=_vocabulary_writer(out_dir))
 
 
 def vocabulary_result(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -252,6 +275,18 @@ def _templates(out_dir: str) -> Revisions:
     return Revisions(os.path.join(out_dir, "templates"), ("ip", "template"), "ip string, template string, hits long")
 
 
+def _found(out_dir: str) -> str:
+    return os.path.join(out_dir, "found_templates")
+
+
+def found_templates(spark: SparkSession, out_dir: str) -> DataFrame:
+    """A stream of the templates that each micro-batch of the behaviour records met.
+
+    A vocabulary grown from it covers the same lines without parsing them again.
+    """
+    return spark.readStream.schema("template string").parquet(os.path.join(_found(out_dir), "*"))
+
+
 def start_client_features(
     stream: DataFrame, out_dir: str, checkpoint_dir: str,
     trigger: dict | None = None, gap: int = SESSION_GAP_SECONDS,
@@ -259,6 +294,8 @@ def start_client_features(
     """Revise each client's behaviour record as hits arrive."""
 
     def revise(new: DataFrame, batch_id: int) -> None:
+        found = new.where(F.col("template").isNotNull()).select("template").distinct()
+        found.write.mode("overwrite").parquet(os.path.join(_found(out_dir), f"batch={batch_id}"))
         hits = new.where(F.col("epoch").isNotNull())
         _revise_visits(hits, out_dir, batch_id, gap)
         _counters(out_dir).add(feat.client_counters(hits), batch_id)

@@ -37,7 +37,7 @@ def new_lines(batch: DataFrame, seen: Revisions, batch_id: int) -> DataFrame:
     ``batch`` has the position and ``size`` of every line that arrived, whether the job
     needs it or not, and columns derived from the line alone.
     """
-    known = seen.touched(batch, batch_id)
+    known = seen.before(batch.sparkSession, batch_id)
     here = [batch[c] == known[c] for c in ("server", "file")]
     inside = (batch["byte_offset"] >= known["start"]) & (batch["byte_offset"] < known["end"])
     return dedupe_physical(batch.join(known, [*here, inside], "left_anti"))

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from hitpath.operators.parsing import parse_access_log, with_fields_where_parsed
 from hitpath.sources.access_log import ACCESS_LINES_SCHEMA
 from hitpath.streaming import jobs
 from hitpath.streaming.shipped import read_shipped, seen_lines
@@ -92,3 +93,34 @@ def test_hits_are_found_in_one_pass_over_a_batch(spark, tmp_path, capsys):
     capsys.readouterr()
     hits.explain()
     assert capsys.readouterr().out.count("FileScan") == 1
+
+
+def test_the_vocabulary_grows_from_the_templates_of_the_records(spark, tmp_path):
+    landing, out, words = (str(tmp_path / name) for name in ("landing", "out", "words"))
+    # Made-up lines: the second has no valid time, so it is no hit, but its template counts.
+    other = _line(1).replace("/product/7", "/product/7/reviews")
+    undated = other.replace("01/Mar", "31/Feb")
+    for place, line in ((0, _line(0)), (1000, undated), (2000, other)):
+        row = ("web1", "access.log", place, dt.datetime(2025, 3, 1), line)
+        spark.createDataFrame([row], ACCESS_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        if place:
+            jobs.start_client_features(read_shipped(spark, landing), out, str(tmp_path / "state")).awaitTermination()
+            found = jobs.found_templates(spark, out)
+            jobs.start_vocabulary(found, words, str(tmp_path / "words-state")).awaitTermination()
+            vocabulary = jobs.vocabulary_result(spark, words)
+            assert sorted(tuple(row) for row in vocabulary.collect()) == [
+                ("/product/id_num", 0),
+                ("/product/id_num/reviews", 1),
+            ]
+    record, = jobs.client_features_result(spark, out, vocabulary).collect()
+    assert (record["request_count"], record["template_counts"]) == (2, [1, 1])
+
+
+def test_one_match_tests_a_line_and_gives_its_fields(spark):
+    # Made-up lines: the shortest that fits, one with a line feed, and some that do not fit.
+    lines = [_line(0), ' - u [t] "" 2 3 "r" ""', "a\n" + _line(1), _line(2)[:-1], "", "\n" * 9, None]
+    table = spark.createDataFrame([(line,) for line in lines], "line string")
+    fields = with_fields_where_parsed(table)
+    parsed = fields.where(F.col("request").isNotNull())
+    assert sorted(parsed.collect()) == sorted(parse_access_log(table).select(*parsed.columns).collect())
+    assert (fields.count(), parsed.count()) == (7, 3)
